@@ -43,11 +43,14 @@ class CatalogTables:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         """Declare the table if it does not exist yet; an existing one keeps its definition."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitioned = ""
+        if partition_by:
+            partitioned = " PARTITIONED BY (" + ", ".join(f"`{_checked(c)}`" for c in partition_by) + ")"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet{partitioned} "
             f"LOCATION '{self.location}/{_checked(name)}'"
         )
 
@@ -59,6 +62,15 @@ class CatalogTables:
         self.create(name, schema or df.schema)
         conform(df, self.schema(name)).write.insertInto(self.qualified(name), overwrite=True)
 
+    def replace_partitions(self, df: DataFrame, name: str, schema: StructType, partition_by: list[str]) -> None:
+        """Replace only the partitions ``df`` has rows for; all other partitions stay.
+
+        ``df`` must not read the partitions it replaces; cut its lineage first (checkpoint).
+        """
+        self.create(name, schema, partition_by)
+        rows = conform(df, self.schema(name))
+        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.qualified(name), overwrite=True)
+
     def append(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
         self.create(name, schema or df.schema)
         conform(df, self.schema(name)).write.insertInto(self.qualified(name), overwrite=False)
@@ -69,7 +81,7 @@ class CatalogTables:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_checked(name), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_checked(name)}")
 
 
 class JdbcTables:

@@ -27,3 +27,22 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/callscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class JobSpace:
+    """The folders and table store of one run: checkpoints, outputs and tables apart."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        from callscope.sinks.tables import CatalogTables
+
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.checkpoints = f"{self.root}/checkpoints"
+        self.store = CatalogTables(spark, f"callscope_{uuid.uuid4().hex[:12]}", f"{self.root}/tables")
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str) -> "JobSpace":
+        return cls(spark, run_folder(spark, name))
+
+    def output(self, name: str) -> str:
+        return f"{self.root}/out/{name}"
