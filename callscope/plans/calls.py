@@ -154,3 +154,12 @@ SELECT src_partition, src_offset, payload,
 FROM c
 WHERE value IS NULL OR ({calls_of("t")}) IS NULL
 """
+
+REMAINING_CALLS_SERIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY src_partition, src_offset) AS BIGINT) AS customer_id,
+       {REMAINING} AS remaining_calls
+FROM call_msgs
+"""
+
+# One row per record position: copies of a record carry the same values.
+REMAINING_CALLS_PER_RECORD_SQL = f"SELECT DISTINCT * FROM ({REMAINING_CALLS_SQL})"

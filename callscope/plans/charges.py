@@ -14,7 +14,7 @@ from callscope.operators import baseline as B
 from callscope.operators.aggregates import band_shares, count_by, mean_of
 from callscope.operators.quarantine import QUARANTINED, read_split, split_usable
 from callscope.plans.sql_parts import CHARGE, DOUBLE_FORM, MEASURE, TEXT
-from callscope.schemas import BASELINE_SCHEMA, CHARGE_TOPIC
+from callscope.schemas import BAND_COUNTS_SCHEMA, BASELINE_SCHEMA, CHARGE_TOPIC
 from callscope.sinks.tables import CatalogTables
 from callscope.sources.feeds import read_baseline, read_feed
 from callscope.workspace import run_folder
@@ -220,6 +220,20 @@ def average_then_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_then_shares(_feed(spark, data_dir), store)
 
 
+def table_write_roundtrip(feed: DataFrame, store, table: str = "charge_bands", writes: int = 2) -> DataFrame:
+    """Replace ``table`` with the band counts (``writes`` times) and read it back."""
+    bands = charge_bands(feed)
+    for _ in range(writes):
+        store.replace(bands, table, BAND_COUNTS_SCHEMA)
+    return store.read(table).orderBy("band")
+
+
+def table_write_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "table_write_roundtrip")
+    store = CatalogTables(spark, f"callscope_{uuid.uuid4().hex[:12]}", folder)
+    return table_write_roundtrip(_feed(spark, data_dir), store)
+
+
 def charge_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charge_quantiles_approx(_feed(spark, data_dir))
 

@@ -200,3 +200,21 @@ SELECT topic, decode(msg_key) AS subscriber, decode(value) AS payload, CAST(coun
        timezone('UTC', min(msg_ts)) AS first_ts, timezone('UTC', max(msg_ts)) AS last_ts
 FROM d GROUP BY topic, msg_key, value HAVING count(*) >= 2
 """
+
+TOPIC_COUNTS_SQL = f"""
+SELECT topic, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_payloads,
+       CAST(count(*) FILTER (WHERE (topic = 'calls' AND ({CALLS}) IS NOT NULL)
+                            OR (topic = 'chargedata' AND ({CHARGE}) IS NOT NULL)
+                            OR (topic = 'churn' AND {TEXT} IN ('True', 'False'))) AS BIGINT) AS usable
+FROM ({ALL_FEEDS_SQL}) GROUP BY topic
+"""
+
+# The calls records as stored, with the record time as naive UTC.
+CALL_RECORDS_SQL = """
+SELECT msg_key, value, topic, src_partition, src_offset, timezone('UTC', msg_ts) AS msg_ts, ts_type
+FROM call_msgs
+"""
+
+# One row per record position: copies of a record are identical rows.
+DISTINCT_CALL_RECORDS_SQL = f"SELECT DISTINCT * FROM ({CALL_RECORDS_SQL})"

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.aggregates import band_shares
 from callscope.operators.baseline import baseline_value
-from callscope.plans.calls import remaining_calls
+from callscope.plans.calls import remaining_calls, remaining_calls_series
 from callscope.plans.charges import average_charge, charge_bands, charges
 from callscope.plans.churn import churn_counts
 from callscope.plans.feed_health import TOPICS, topic_counts
@@ -227,3 +227,13 @@ def multi_topic_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_counts_to_table(feeds, space.store, space.checkpoints)
     empty = topic_counts({topic: _empty_feed(spark) for topic in TOPICS})
     return read_snapshot(space.store, "topic_counts", None, empty)
+
+
+def results_csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remaining-calls CSV dataset written by the streaming job, read back whole."""
+    return remaining_calls_to_csv_job(spark, data_dir)
+
+
+def remaining_calls_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-customer usage series read from the whole remaining-calls CSV dataset."""
+    return remaining_calls_series(remaining_calls_to_csv_job(spark, data_dir))
