@@ -45,6 +45,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Column holding the trimmed field 0 while a feed is parsed.
+MEASURE_COLUMN = "_measure"
+
+
+def with_measure(feed, value: str = "value"):
+    """``feed`` with the trimmed field 0 of its payload as a column of its own.
+
+    Parsing then reads that column instead of decoding and trimming the payload again in each
+    branch of the parser; Spark keeps the two projections apart because the text is reused.
+    """
+    return feed.withColumn(MEASURE_COLUMN, measure_text(value))
+
+
 def daytime_calls(value: Column | str = "value") -> Column:
     """Daytime calls of a calls record: lenient int of the trimmed field 0."""
     return lenient_int(measure_text(value))
@@ -76,12 +89,14 @@ def churn_flag(value: Column | str = "value") -> Column:
     return F.when(text == CHURNED_PAYLOAD, F.lit(True)).when(text == RETAINED_PAYLOAD, F.lit(False))
 
 
-def usable(topic: str, value: Column | str = "value") -> Column:
+def usable(topic: str, value: Column | str = "value", field0: Column | None = None) -> Column:
     """True when a record of ``topic`` carries a measure; never NULL."""
+    if field0 is None:
+        field0 = measure_text(value)
     if topic == CALLS_TOPIC:
-        measure = daytime_calls(value).isNotNull()
+        measure = lenient_int(field0).isNotNull()
     elif topic == CHARGE_TOPIC:
-        measure = daytime_charge(value).isNotNull()
+        measure = lenient_double(field0).isNotNull()
     elif topic == CHURN_TOPIC:
         measure = churn_flag(value).isNotNull()
     else:
@@ -89,24 +104,26 @@ def usable(topic: str, value: Column | str = "value") -> Column:
     return F.coalesce(measure, F.lit(False))
 
 
-def parse_outcome(topic: str, value: Column | str = "value") -> Column:
+def parse_outcome(topic: str, value: Column | str = "value", field0: Column | None = None) -> Column:
     """The first outcome that applies: null_payload, parsed, empty, header, else malformed."""
     v = _col(value)
     text = payload_text(v)
-    field0 = measure_text(v)
+    if field0 is None:
+        field0 = measure_text(v)
     return (
         F.when(v.isNull(), F.lit(NULL_PAYLOAD))
-        .when(usable(topic, v), F.lit(PARSED))
+        .when(usable(topic, v, field0), F.lit(PARSED))
         .when(text == F.lit(""), F.lit(EMPTY))
         .when(field0 == F.lit(HEADER_LINES[topic]), F.lit(HEADER))
         .otherwise(F.lit(MALFORMED))
     )
 
 
-def calls_rejection(value: Column | str = "value") -> Column:
+def calls_rejection(value: Column | str = "value", field0: Column | None = None) -> Column:
     """Why a calls record is unusable, the first that applies; NULL when it is usable."""
     v = _col(value)
-    field0 = measure_text(v)
+    if field0 is None:
+        field0 = measure_text(v)
     return (
         F.when(v.isNull(), F.lit(NULL_PAYLOAD))
         .when(lenient_int(field0).isNotNull(), F.lit(None).cast("string"))
@@ -117,10 +134,11 @@ def calls_rejection(value: Column | str = "value") -> Column:
     )
 
 
-def charge_rejection(value: Column | str = "value") -> Column:
+def charge_rejection(value: Column | str = "value", field0: Column | None = None) -> Column:
     """Why a chargedata record is unusable, the first that applies; NULL when it is usable."""
     v = _col(value)
-    field0 = measure_text(v)
+    if field0 is None:
+        field0 = measure_text(v)
     return (
         F.when(v.isNull(), F.lit(NULL_PAYLOAD))
         .when(has_double_form(field0), F.lit(None).cast("string"))

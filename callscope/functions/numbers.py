@@ -39,8 +39,9 @@ def lenient_int(text: Column | str) -> Column:
     outside the 32-bit range give NULL.
     """
     t = _col(text)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    # The form check guarantees one optional sign, so removing '+' and '-' leaves the digits.
+    sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.translate(F.substring_index(t, ".", 1), "+-", "")
     return F.when(has_int_form(t), F.concat(sign, F.lit("0"), digits).try_cast("int"))
 
 

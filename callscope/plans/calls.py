@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from callscope.functions.measures import DEFAULT_QUOTA, calls_rejection, daytime_calls, remaining
+from callscope.functions.measures import DEFAULT_QUOTA, MEASURE_COLUMN, calls_rejection, remaining, with_measure
+from callscope.functions.numbers import lenient_int
 from callscope.functions.payload import payload_text
 from callscope.operators.ordered import DEFAULT_BUCKET_WIDTH, number_rows
 from callscope.operators.quarantine import QUARANTINED, read_split, split_usable
@@ -18,7 +19,7 @@ from callscope.workspace import run_folder
 
 def remaining_calls(calls: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Per record: its daytime calls and the calls left of ``quota`` (not clamped)."""
-    parsed = calls.select("src_partition", "src_offset", daytime_calls("value").alias("total_day_calls"))
+    parsed = with_measure(calls).select("src_partition", "src_offset", lenient_int(MEASURE_COLUMN).alias("total_day_calls"))
     return parsed.withColumn("remaining_calls", remaining("total_day_calls", quota))
 
 
@@ -37,7 +38,8 @@ def remaining_calls_stats(rows: DataFrame) -> DataFrame:
 def calls_histogram(calls: DataFrame) -> DataFrame:
     """Records per parsed number of daytime calls; unparseable records form the NULL row."""
     return (
-        calls.select(daytime_calls("value").alias("total_day_calls"))
+        with_measure(calls)
+        .select(lenient_int(MEASURE_COLUMN).alias("total_day_calls"))
         .groupBy("total_day_calls")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
@@ -75,14 +77,20 @@ def classify_calls(calls: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
     ``reason`` is NULL for a usable record; otherwise null_payload, empty, header, out_of_range
     or malformed, the first that applies.
     """
-    calls_value = daytime_calls("value")
-    return calls.select(
+    parsed = with_measure(calls).select(
         "src_partition",
         "src_offset",
-        calls_value.alias("total_day_calls"),
-        remaining(calls_value, quota).alias("remaining_calls"),
+        lenient_int(MEASURE_COLUMN).alias("total_day_calls"),
         payload_text("value").alias("payload"),
-        calls_rejection("value").alias("reason"),
+        calls_rejection("value", F.col(MEASURE_COLUMN)).alias("reason"),
+    )
+    return parsed.select(
+        "src_partition",
+        "src_offset",
+        "total_day_calls",
+        remaining("total_day_calls", quota).alias("remaining_calls"),
+        "payload",
+        "reason",
     )
 
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.functions.measures import parse_outcome, usable
+from callscope.functions.measures import MEASURE_COLUMN, parse_outcome, usable, with_measure
 from callscope.operators.ordered import DEFAULT_BUCKET_WIDTH, next_position, prior_max
 from callscope.plans.sql_parts import CALLS, CHARGE, MEASURE, TEXT
 from callscope.schemas import CALLS_TOPIC, CHARGE_TOPIC, CHURN_TOPIC, FEED_TABLES, RECORD_ID
@@ -32,7 +32,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def feed_parse_quality(feeds: dict[str, DataFrame]) -> DataFrame:
     """Records per topic and parse outcome (parsed, null_payload, empty, header, malformed)."""
     outcomes = [
-        df.select(F.col("topic"), parse_outcome(topic, "value").alias("outcome")) for topic, df in feeds.items()
+        with_measure(df).select(F.col("topic"), parse_outcome(topic, "value", F.col(MEASURE_COLUMN)).alias("outcome"))
+        for topic, df in feeds.items()
     ]
     return _union(outcomes).groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("records"))
 
@@ -40,10 +41,10 @@ def feed_parse_quality(feeds: dict[str, DataFrame]) -> DataFrame:
 def topic_counts(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per topic: records, NULL payloads and records that carry a usable measure."""
     rows = [
-        df.select(
+        with_measure(df).select(
             F.col("topic"),
             F.col("value").isNull().alias("_null"),
-            usable(topic, "value").alias("_usable"),
+            usable(topic, "value", F.col(MEASURE_COLUMN)).alias("_usable"),
         )
         for topic, df in feeds.items()
     ]

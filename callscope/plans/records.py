@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions import payload as P
-from callscope.functions.measures import daytime_calls, daytime_charge
+from callscope.functions import numbers
+from callscope.functions.measures import MEASURE_COLUMN, daytime_charge, with_measure
 from callscope.plans.sql_parts import CALLS, CHARGE, TEXT
 from callscope.schemas import CALLS_TOPIC, CHARGE_TOPIC
 from callscope.sources.feeds import read_feed
@@ -35,7 +36,7 @@ def field_at(feed: DataFrame, index: int = 0) -> DataFrame:
 
 def lenient_int(feed: DataFrame) -> DataFrame:
     """Daytime calls of each calls record as a 32-bit integer, NULL for junk."""
-    return feed.select(*POSITION, daytime_calls("value").alias("total_day_calls"))
+    return with_measure(feed).select(*POSITION, numbers.lenient_int(MEASURE_COLUMN).alias("total_day_calls"))
 
 
 def lenient_double(feed: DataFrame) -> DataFrame:
