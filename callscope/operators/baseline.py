@@ -7,8 +7,6 @@ fold the band edges, and pins the value for the whole run of a stream.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +41,6 @@ def baseline_value(
         raise BaselineError("the baseline value is NULL")
     if not allow_negative and value < 0:
         raise BaselineError(f"the baseline value {value} is negative, which would swap the band edges")
-    if isinstance(value, float) and math.isnan(value):
-        raise BaselineError("the baseline value is NaN")
     return float(value)
 
 
