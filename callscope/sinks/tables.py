@@ -104,3 +104,11 @@ class JdbcTables:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, _checked(name), properties=self.properties)
+
+    def exists(self, name: str) -> bool:
+        """True when the database has the table (its schema can be fetched)."""
+        try:
+            self.read(name).schema
+        except Exception:
+            return False
+        return True
