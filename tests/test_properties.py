@@ -12,7 +12,7 @@ from tests.feeds import feed
 EDGE = " \t\n\x0b\f\r"
 
 
-def int_reference(payload):
+def expected_calls(payload):
     if payload is None:
         return None
     t = payload.split(";", 1)[0].strip(EDGE)
@@ -23,7 +23,7 @@ def int_reference(payload):
     return value if -(2**31) <= value < 2**31 else None
 
 
-def double_reference(payload):
+def expected_charge(payload):
     if payload is None:
         return None
     t = payload.split(";", 1)[0].strip(EDGE)
@@ -48,17 +48,17 @@ PAYLOADS = st.lists(st.one_of(st.none(), st.lists(PIECES, max_size=6).map("".joi
 
 @settings(max_examples=25, deadline=None)
 @given(payloads=PAYLOADS)
-def test_lenient_int_matches_reference(spark, payloads):
+def test_lenient_int_matches_rule(spark, payloads):
     rows = records.lenient_int(feed(spark, "calls", payloads)).orderBy("src_offset").collect()
-    assert [r["total_day_calls"] for r in rows] == [int_reference(p) for p in payloads]
+    assert [r["total_day_calls"] for r in rows] == [expected_calls(p) for p in payloads]
 
 
 @settings(max_examples=25, deadline=None)
 @given(payloads=PAYLOADS)
-def test_lenient_double_matches_reference(spark, payloads):
+def test_lenient_double_matches_rule(spark, payloads):
     rows = records.lenient_double(feed(spark, "chargedata", payloads)).orderBy("src_offset").collect()
     for r, p in zip(rows, payloads):
-        want, got = double_reference(p), r["total_day_charge"]
+        want, got = expected_charge(p), r["total_day_charge"]
         assert (got is None and want is None) or (math.isnan(want) and math.isnan(got)) or got == want, p
 
 
@@ -74,5 +74,5 @@ def test_counts_add_up(spark, payloads):
     base = spark.createDataFrame([(30.0,)], "avg_value double")
     row = charges.charge_shares(charge_feed, base).first()
     # NaN sorts above every number, so a NaN charge counts as above the band.
-    readable = [v for v in (double_reference(p) for p in payloads) if v is not None]
+    readable = [v for v in (expected_charge(p) for p in payloads) if v is not None]
     assert row["above_count"] + row["below_count"] + row["within_count"] == len(readable)

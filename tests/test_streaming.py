@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from callscope.plans import calls, charges, churn
@@ -192,3 +193,22 @@ def test_stored_baseline_must_be_one_usable_value(spark):
             charges.baseline_lookup(base)
     good = spark.createDataFrame([(30.0,)], "avg_value double")
     assert charges.baseline_lookup(good).first()["avg_value"] == 30.0
+
+
+def test_windows_are_utc_aligned_in_any_session_zone(spark):
+    from callscope.streaming import windows
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        times = [dt.datetime(2026, 5, 1, 23, 50), dt.datetime(2026, 5, 2, 0, 10)]
+        df = feed(spark, CHURN_TOPIC, ["True", "False"], times=times)
+        days = sorted((r["day"], r["churned"], r["retained"]) for r in windows.daily_churn_counts(df).collect())
+        hours = windows.hourly_message_volume({CHURN_TOPIC: df}).select(
+            F.unix_micros("window_start").alias("s")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # The session zone of the test is UTC, so the made-up times above are UTC instants.
+    assert days == [(dt.date(2026, 5, 1), 1, 0), (dt.date(2026, 5, 2), 0, 1)]
+    assert all(r["s"] % 3_600_000_000 == 0 for r in hours)
