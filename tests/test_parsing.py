@@ -138,3 +138,15 @@ def test_no_python_in_parsing_plan(spark):
     df = feed(spark, "calls", ["1"])
     plan = calls.remaining_calls(df).select(F.col("remaining_calls"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_column_helpers(spark):
+    from callscope.operators.columns import with_flags, with_ordinal, with_remaining
+
+    df = feed(spark, "churn", ["True", "False", "x"], offsets=[5, 1, 3])
+    flagged = with_flags(df, "value", {"is_true": "True", "is_false": "False"})
+    assert [(r["is_true"], r["is_false"]) for r in flagged.orderBy("src_offset").collect()] == [(0, 1), (0, 0), (1, 0)]
+    ordered = with_ordinal(df, width=2).orderBy("customer_id").collect()
+    assert [(r["customer_id"], r["src_offset"]) for r in ordered] == [(1, 1), (2, 3), (3, 5)]
+    numbers = spark.createDataFrame([(10,), (None,), (-2147483648,)], "c int")
+    assert [r["remaining_calls"] for r in with_remaining(numbers, "c").collect()] == [990, None, None]
