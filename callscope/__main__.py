@@ -1,4 +1,4 @@
-"""Run one job over a landing folder from the command line.
+r"""Run one job over a landing folder from the command line.
 
     python -m callscope plans.churn.churn_counts_job /data/landing --show 20
     spark-submit --py-files callscope.zip --conf spark.checkpoint.dir=hdfs:///shared/ck \
