@@ -46,5 +46,9 @@ def trim_edges(text: Column | str) -> Column:
 
 
 def measure_text(value: Column | str = "value") -> Column:
-    """Field 0 of the decoded payload, trimmed: the text that carries a feed's measure."""
-    return trim_edges(first_field(payload_text(value)))
+    """Field 0 of the payload, trimmed: the text that carries a feed's measure.
+
+    Only parsed as a number or compared with a header line, so the UTF-8 repair is skipped:
+    a byte sequence it would replace can never form a number or a header either way.
+    """
+    return trim_edges(first_field(_col(value).cast("string")))

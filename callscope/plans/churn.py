@@ -28,8 +28,12 @@ def churn_counts(feed: DataFrame) -> DataFrame:
 
 
 def churn_counts_deduped(feed: DataFrame) -> DataFrame:
-    """As ``churn_counts``, counting copies of one record (same position) once."""
-    return churn_counts(feed.dropDuplicates(RECORD_ID))
+    """As ``churn_counts``, counting copies of one record (same position) once.
+
+    Copies are identical rows, so one hash aggregate over position and payload leaves one row
+    per record.
+    """
+    return churn_counts(feed.select(*RECORD_ID, "value").distinct())
 
 
 def churn_payload_spellings(feed: DataFrame) -> DataFrame:

@@ -64,18 +64,24 @@ def _positions(feeds: dict[str, DataFrame], *extra: str) -> DataFrame:
 
 
 def partition_offset_ranges(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per topic partition: records, distinct offsets, offset range and time range."""
-    return (
+    """Per topic partition: records, distinct offsets, offset range and time range.
+
+    Two hash aggregates: per record position (which collapses copies map-side and spreads a hot
+    partition over all tasks by offset), then per partition. This avoids the row expansion a
+    distinct count inside one aggregate would need.
+    """
+    per_offset = (
         _positions(feeds, "msg_ts")
-        .groupBy(*PARTITION)
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_distinct("src_offset").alias("distinct_offsets"),
-            F.min("src_offset").alias("min_offset"),
-            F.max("src_offset").alias("max_offset"),
-            F.min("msg_ts").alias("min_ts"),
-            F.max("msg_ts").alias("max_ts"),
-        )
+        .groupBy(*PARTITION, "src_offset")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("msg_ts").alias("_first"), F.max("msg_ts").alias("_last"))
+    )
+    return per_offset.groupBy(*PARTITION).agg(
+        F.sum("_copies").alias("records"),
+        F.count(F.lit(1)).alias("distinct_offsets"),
+        F.min("src_offset").alias("min_offset"),
+        F.max("src_offset").alias("max_offset"),
+        F.min("_first").alias("min_ts"),
+        F.max("_last").alias("max_ts"),
     )
 
 
@@ -112,7 +118,10 @@ def repeated_payloads(feeds: dict[str, DataFrame]) -> DataFrame:
     keyed = _positions(feeds, "msg_key", "value", "msg_ts").where(
         F.col("msg_key").isNotNull() & F.col("value").isNotNull()
     )
-    records = keyed.dropDuplicates(RECORD_ID)
+    # Copies of a record are identical rows, so grouping by the record's position and payload
+    # counts each record once. Grouping (rather than dropDuplicates) keeps both steps hash
+    # aggregates, and the position spreads a bulk line's records over all tasks.
+    records = keyed.groupBy(*RECORD_ID, "msg_key", "value").agg(F.min("msg_ts").alias("msg_ts"))
     groups = records.groupBy("topic", "msg_key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("msg_ts").alias("first_ts"),
