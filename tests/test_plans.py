@@ -61,3 +61,19 @@ def test_kafka_options():
         "minPartitions": "64",
     }
     assert kafka_options("b:9092", "churn")["failOnDataLoss"] == "true"
+
+
+def test_kafka_records_get_the_feed_schema(spark):
+    import datetime as dt
+
+    from callscope.schemas import FEED_SCHEMA
+    from callscope.sources.feeds import from_kafka_records
+
+    # A record shaped like the Kafka source's output, made up for the test.
+    kafka = spark.createDataFrame(
+        [(b"S1", b"110;S1", "calls", 3, 42, dt.datetime(2026, 5, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    records = from_kafka_records(kafka)
+    assert records.schema == FEED_SCHEMA
+    assert tuple(records.first())[:5] == (b"S1", b"110;S1", "calls", 3, 42)
