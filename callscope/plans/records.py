@@ -7,7 +7,6 @@ inspect exactly how a record was read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callscope.functions import payload as P
 from callscope.functions import numbers
