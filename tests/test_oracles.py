@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from callscope.plans import calls, charges, churn, feed_health, records, subscribers
-from callscope.streaming import stateful, windows
+from callscope.streaming import jobs, stateful, windows
 from tests.conftest import data_root
 
 CASES = {
@@ -55,6 +55,16 @@ CASES = {
     "daily_churn_counts": (windows.daily_churn_counts_job, windows.DAILY_CHURN_COUNTS_SQL),
     "hourly_average_charge": (windows.hourly_average_charge_job, windows.HOURLY_AVERAGE_CHARGE_SQL),
     "latest_calls_upsert": (stateful.latest_calls_upsert_job, stateful.LATEST_CALLS_SQL),
+    "stream_dedupe_records": (stateful.stream_dedupe_records_job, feed_health.DISTINCT_CALL_RECORDS_SQL),
+    "feed_source_scan": (jobs.feed_source_scan_job, feed_health.CALL_RECORDS_SQL),
+    "remaining_calls_to_csv": (jobs.remaining_calls_to_csv_job, calls.REMAINING_CALLS_SQL),
+    "remaining_calls_series": (jobs.remaining_calls_series_job, calls.REMAINING_CALLS_SERIES_SQL),
+    "remaining_calls_to_table": (jobs.remaining_calls_to_table_job, calls.REMAINING_CALLS_PER_RECORD_SQL),
+    "churn_counts_to_table": (jobs.churn_counts_to_table_job, churn.CHURN_COUNTS_SQL),
+    "batch_publisher": (jobs.batch_publisher_job, churn.CHURN_COUNTS_SQL),
+    "average_charge_to_table": (jobs.average_charge_to_table_job, charges.AVERAGE_CHARGE_SQL),
+    "charge_bands_to_table": (jobs.charge_bands_to_table_job, charges.CHARGE_BAND_COUNTS_SQL),
+    "multi_topic_counts": (jobs.multi_topic_counts_job, feed_health.TOPIC_COUNTS_SQL),
 }
 
 # Queries that read the stored baseline; the odd-rows copy stores a NULL there, so they must fail.
@@ -65,6 +75,7 @@ BASELINE_CASES = {
     "charges_below": (charges.charges_below_job, charges.CHARGES_BELOW_SQL),
     "charges_within": (charges.charges_within_job, charges.CHARGES_WITHIN_SQL),
     "charge_shares": (charges.charge_shares_job, charges.CHARGE_SHARES_SQL),
+    "charge_shares_vs_stored_mean": (jobs.charge_shares_vs_stored_mean_job, charges.CHARGE_SHARES_SQL),
 }
 
 
