@@ -19,7 +19,9 @@ from callscope.workspace import run_folder
 
 def remaining_calls(calls: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Per record: its daytime calls and the calls left of ``quota`` (not clamped)."""
-    parsed = with_measure(calls).select("src_partition", "src_offset", lenient_int(MEASURE_COLUMN).alias("total_day_calls"))
+    parsed = with_measure(calls).select(
+        "src_partition", "src_offset", lenient_int(MEASURE_COLUMN).alias("total_day_calls")
+    )
     return parsed.withColumn("remaining_calls", remaining("total_day_calls", quota))
 
 

@@ -33,24 +33,26 @@ from callscope.schemas import (
 from callscope.sinks.files import csv_stream_writer
 from callscope.sources.feeds import read_baseline, read_feed_stream
 from callscope.sources.results import read_results_csv
-from callscope.streaming.runner import RAISE, publish, run_until_idle, state_partitions
+from callscope.streaming.runner import RAISE, launch, publish, state_partitions
 from callscope.workspace import JobSpace
 
 # State partitions for aggregates with a handful of groups.
 SMALL_STATE_PARTITIONS = 4
 
 
-def feed_copy(feed: DataFrame, out_path: str, checkpoint_root: str, name: str = "feed_source_scan") -> StreamingQuery:
+def feed_copy(feed: DataFrame, out_path: str, checkpoint_root: str, name: str = "feed_source_scan",
+              processing_time: str | None = None) -> StreamingQuery:
     """Land the records as received into a parquet dataset (exactly once per record)."""
     writer = feed.writeStream.format("parquet").outputMode("append").option("path", out_path)
-    return run_until_idle(writer, name, checkpoint_root)
+    return launch(writer, name, checkpoint_root, processing_time)
 
 
 def remaining_calls_to_csv(
-    calls: DataFrame, out_path: str, checkpoint_root: str, name: str = "remaining_calls_to_csv"
+    calls: DataFrame, out_path: str, checkpoint_root: str, name: str = "remaining_calls_to_csv",
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each record's calls and calls left to a headed CSV dataset."""
-    return run_until_idle(csv_stream_writer(remaining_calls(calls), out_path), name, checkpoint_root)
+    return launch(csv_stream_writer(remaining_calls(calls), out_path), name, checkpoint_root, processing_time)
 
 
 def append_new_records(store, table: str, rows: DataFrame) -> None:
@@ -83,23 +85,25 @@ def append_new_records(store, table: str, rows: DataFrame) -> None:
 def remaining_calls_to_table(
     calls: DataFrame, store, checkpoint_root: str, table: str = "remaining_calls",
     name: str = "remaining_calls_to_table", on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each record's calls and calls left to a table, each record position once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new_records(store, table, batch)
 
-    return run_until_idle(publish(remaining_calls(calls), write, "append", on_error), name, checkpoint_root)
+    return launch(publish(remaining_calls(calls), write, "append", on_error), name, checkpoint_root, processing_time)
 
 
 def snapshot_to_table(
-    result: DataFrame, store, table: str, schema, checkpoint_root: str, name: str, on_error: str = RAISE
+    result: DataFrame, store, table: str, schema, checkpoint_root: str, name: str, on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep a running aggregate in ``table``, replaced whole after every batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         store.replace(batch, table, schema)
 
     with state_partitions(result.sparkSession, SMALL_STATE_PARTITIONS):
-        return run_until_idle(publish(result, write, "complete", on_error), name, checkpoint_root)
+        return launch(publish(result, write, "complete", on_error), name, checkpoint_root, processing_time)
 
 
 def read_snapshot(store, table: str, schema, empty: DataFrame) -> DataFrame:
@@ -116,30 +120,40 @@ def _empty_feed(spark: SparkSession) -> DataFrame:
 def churn_totals_to_table(
     churn: DataFrame, store, checkpoint_root: str, table: str = "churn_counts",
     name: str = "churn_counts_to_table", on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running churned and retained totals since the query first started."""
-    return snapshot_to_table(churn_counts(churn), store, table, CHURN_TOTALS_SCHEMA, checkpoint_root, name, on_error)
+    return snapshot_to_table(
+        churn_counts(churn), store, table, CHURN_TOTALS_SCHEMA, checkpoint_root, name, on_error, processing_time
+    )
 
 
 def average_charge_to_table(
     feed: DataFrame, store, checkpoint_root: str, table: str = "average",
     name: str = "average_charge_to_table", on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """The running mean charge as a one-row table, the baseline of later share jobs."""
-    return snapshot_to_table(average_charge(feed), store, table, BASELINE_SCHEMA, checkpoint_root, name, on_error)
+    return snapshot_to_table(
+        average_charge(feed), store, table, BASELINE_SCHEMA, checkpoint_root, name, on_error, processing_time
+    )
 
 
 def charge_bands_to_table(
     feed: DataFrame, store, checkpoint_root: str, table: str = "charge_bands",
     name: str = "charge_bands_to_table", on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running counts per band around the fixed mean, rows ordered by band."""
-    return snapshot_to_table(charge_bands(feed), store, table, BAND_COUNTS_SCHEMA, checkpoint_root, name, on_error)
+    return snapshot_to_table(
+        charge_bands(feed), store, table, BAND_COUNTS_SCHEMA, checkpoint_root, name, on_error, processing_time
+    )
 
 
 def charge_shares_to_table(
     feed: DataFrame, baseline: DataFrame, store, checkpoint_root: str, table: str = "percentage_data",
     name: str = "charge_shares_vs_stored_mean", on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running counts and shares around the stored mean, read and checked once at start.
 
@@ -148,15 +162,16 @@ def charge_shares_to_table(
     """
     value = baseline_value(baseline)
     shares = band_shares(charges(feed), "charge", value)
-    return snapshot_to_table(shares, store, table, SHARES_SCHEMA, checkpoint_root, name, on_error)
+    return snapshot_to_table(shares, store, table, SHARES_SCHEMA, checkpoint_root, name, on_error, processing_time)
 
 
 def topic_counts_to_table(
     feeds: dict[str, DataFrame], store, checkpoint_root: str, table: str = "topic_counts",
     name: str = "multi_topic_counts", on_error: str = RAISE,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Records, NULL payloads and usable records per topic over the three topics as one stream."""
-    return snapshot_to_table(topic_counts(feeds), store, table, None, checkpoint_root, name, on_error)
+    return snapshot_to_table(topic_counts(feeds), store, table, None, checkpoint_root, name, on_error, processing_time)
 
 
 def _stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

@@ -52,6 +52,19 @@ def run_until_idle(writer: DataStreamWriter, name: str, checkpoint_root: str) ->
     return query
 
 
+def launch(
+    writer: DataStreamWriter, name: str, checkpoint_root: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Run the named query: a bounded run by default, or continuously when a trigger is given.
+
+    Without ``processing_time`` all available input is processed and the call returns when the
+    query stops. With it (for example '1 minute') the query keeps running and is returned.
+    """
+    if processing_time is None:
+        return run_until_idle(writer, name, checkpoint_root)
+    return start(writer, name, checkpoint_root, processing_time=processing_time)
+
+
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, partitions: int):
     """Set the number of state partitions for queries first started inside the block.

@@ -19,7 +19,8 @@ def _duck(folder):
 def test_distinct_subscribers_within_five_percent(spark):
     for sf in ("sf0.01", "odd"):
         folder = os.path.join(data_root(), sf)
-        got = {r["topic"]: r["approx_subscribers"] for r in subscribers.distinct_subscribers_approx_job(spark, folder).collect()}
+        rows = subscribers.distinct_subscribers_approx_job(spark, folder).collect()
+        got = {r["topic"]: r["approx_subscribers"] for r in rows}
         con = _duck(folder)
         for topic, table in (("calls", "call_msgs"), ("chargedata", "charge_msgs"), ("churn", "churn_msgs")):
             exact = con.execute(f"SELECT count(DISTINCT msg_key) FROM {table}").fetchone()[0]

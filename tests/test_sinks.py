@@ -46,7 +46,8 @@ def test_feed_copy_keeps_every_row_whatever_the_batch_size(spark, scratch):
     _land(rows.exceptAll(rows.limit(2)), landing)
     for name, limit in (("all", None), ("one", 1)):
         out = f"{scratch}/out-{name}"
-        jobs.feed_copy(read_feed_stream(spark, landing, CALLS_TOPIC, max_files_per_trigger=limit), out, f"{scratch}/ck-{name}")
+        stream = read_feed_stream(spark, landing, CALLS_TOPIC, max_files_per_trigger=limit)
+        jobs.feed_copy(stream, out, f"{scratch}/ck-{name}")
         got = collections.Counter(tuple(r) for r in spark.read.schema(FEED_SCHEMA).parquet(out).collect())
         assert got == collections.Counter(tuple(r) for r in rows.collect())
 

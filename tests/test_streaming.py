@@ -134,7 +134,8 @@ def test_upsert_keeps_newest(spark, scratch):
                  offsets=[12, 13])
     stateful.upsert_latest(store, "latest", stateful.latest_calls_of(newer, 4))
     stateful.upsert_latest(store, "latest", stateful.latest_calls_of(newer, 4))
-    got = {r["subscriber"]: (r["total_day_calls"], r["remaining_calls"]) for r in stateful.read_latest_calls(store, "latest").collect()}
+    rows = stateful.read_latest_calls(store, "latest").collect()
+    got = {r["subscriber"]: (r["total_day_calls"], r["remaining_calls"]) for r in rows}
     assert got == {"S1": (50, 950), "S2": (80, 920), "S3": (1200, -200)}
 
 
@@ -212,3 +213,23 @@ def test_windows_are_utc_aligned_in_any_session_zone(spark):
     # The session zone of the test is UTC, so the made-up times above are UTC instants.
     assert days == [(dt.date(2026, 5, 1), 1, 0), (dt.date(2026, 5, 2), 0, 1)]
     assert all(r["s"] % 3_600_000_000 == 0 for r in hours)
+
+
+def test_continuous_run_until_stopped(spark, scratch):
+    landing, store = f"{scratch}/landing", _store(spark, scratch)
+    _land(feed(spark, CHURN_TOPIC, CHURN[:3]), landing, CHURN_TOPIC)
+    query = jobs.churn_totals_to_table(
+        read_feed_stream(spark, landing, CHURN_TOPIC),
+        store,
+        f"{scratch}/ck",
+        name="continuous",
+        processing_time="1 second",
+    )
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        _land(feed(spark, CHURN_TOPIC, CHURN[3:], offsets=list(range(3, 8))), landing, CHURN_TOPIC)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuple(store.read("churn_counts").first()) == (1, 3)
