@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from callscope.functions.measures import DEFAULT_QUOTA, MEASURE_COLUMN, calls_rejection, remaining, with_measure
 from callscope.functions.numbers import lenient_int
+from callscope.functions.time import utc_day
 from callscope.functions.payload import payload_text
 from callscope.operators.ordered import DEFAULT_BUCKET_WIDTH, number_rows
 from callscope.operators.quarantine import QUARANTINED, read_split, split_usable
@@ -111,6 +112,29 @@ def quarantine_bad_calls_job(spark: SparkSession, data_dir: str, out_dir: str |
     return read_split(spark, out, CLASSIFIED_CALLS_SCHEMA, QUARANTINED, columns)
 
 
+def daily_over_quota(calls: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
+    """Per UTC day: calls records over the quota, and keyed subscribers who sent one.
+
+    Two hash aggregates (per day and subscriber, then per day) count subscribers exactly
+    without the row expansion of a distinct count; a bulk line costs one partial row per task.
+    """
+    days = with_measure(calls).select(
+        utc_day("msg_ts").alias("day"),
+        "msg_key",
+        lenient_int(MEASURE_COLUMN).alias("c"),
+    )
+    flagged = days.where(F.col("c") > F.lit(int(quota)))
+    per_subscriber = flagged.groupBy("day", "msg_key").agg(F.count(F.lit(1)).alias("_records"))
+    return per_subscriber.groupBy("day").agg(
+        F.sum("_records").alias("over_quota_records"),
+        F.count("msg_key").alias("over_quota_subscribers"),
+    )
+
+
+def daily_over_quota_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_over_quota(read_feed(spark, data_dir, CALLS_TOPIC))
+
+
 def remaining_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining_calls(read_feed(spark, data_dir, CALLS_TOPIC))
 
@@ -173,3 +197,9 @@ FROM call_msgs
 
 # One row per record position: copies of a record carry the same values.
 REMAINING_CALLS_PER_RECORD_SQL = f"SELECT DISTINCT * FROM ({REMAINING_CALLS_SQL})"
+
+DAILY_OVER_QUOTA_SQL = f"""
+SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS over_quota_records,
+       CAST(count(DISTINCT msg_key) AS BIGINT) AS over_quota_subscribers
+FROM call_msgs WHERE ({CALLS}) > 1000 GROUP BY 1
+"""

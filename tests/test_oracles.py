@@ -22,6 +22,7 @@ CASES = {
     "remaining_calls_stats": (calls.remaining_calls_stats_job, calls.REMAINING_CALLS_STATS_SQL),
     "calls_histogram": (calls.calls_histogram_job, calls.CALLS_HISTOGRAM_SQL),
     "customer_ordinal": (calls.customer_ordinal_job, calls.CUSTOMER_ORDINAL_SQL),
+    "daily_over_quota": (calls.daily_over_quota_job, calls.DAILY_OVER_QUOTA_SQL),
     "quarantine_bad_calls": (calls.quarantine_bad_calls_job, calls.QUARANTINED_CALLS_SQL),
     "average_charge": (charges.average_charge_job, charges.AVERAGE_CHARGE_SQL),
     "charge_band_labels": (charges.charge_band_labels_job, charges.CHARGE_BAND_LABELS_SQL),
@@ -54,6 +55,7 @@ CASES = {
     "hourly_message_volume": (windows.hourly_message_volume_job, windows.HOURLY_MESSAGE_VOLUME_SQL),
     "daily_churn_counts": (windows.daily_churn_counts_job, windows.DAILY_CHURN_COUNTS_SQL),
     "hourly_average_charge": (windows.hourly_average_charge_job, windows.HOURLY_AVERAGE_CHARGE_SQL),
+    "hourly_churn_rate": (windows.hourly_churn_rate_job, windows.HOURLY_CHURN_RATE_SQL),
     "latest_calls_upsert": (stateful.latest_calls_upsert_job, stateful.LATEST_CALLS_SQL),
     "stream_dedupe_records": (stateful.stream_dedupe_records_job, feed_health.DISTINCT_CALL_RECORDS_SQL),
     "feed_source_scan": (jobs.feed_source_scan_job, feed_health.CALL_RECORDS_SQL),
