@@ -42,7 +42,7 @@ SMALL_STATE_PARTITIONS = 4
 
 def feed_copy(feed: DataFrame, out_path: str, checkpoint_root: str, name: str = "feed_source_scan",
               processing_time: str | None = None) -> StreamingQuery:
-    """Land the records as received into a parquet dataset (exactly once per record)."""
+    """Land the rows as received, copies included, into a parquet dataset, each row once across restarts."""
     writer = feed.writeStream.format("parquet").outputMode("append").option("path", out_path)
     return launch(writer, name, checkpoint_root, processing_time)
 
