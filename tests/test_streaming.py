@@ -233,3 +233,19 @@ def test_continuous_run_until_stopped(spark, scratch):
     finally:
         query.stop()
     assert tuple(store.read("churn_counts").first()) == (1, 3)
+
+
+def test_latest_values_exact_inside_and_outside_the_packing_range(spark):
+    from callscope.operators.latest import packable
+    from callscope.plans import subscribers
+
+    times = [T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1), T0]
+    for offsets in ([1, 2, 3, 4], [1, 2, 10**17, 4]):
+        calls = feed(spark, CALLS_TOPIC, ["10", "20", "30", "40"], keys=["A", "A", "A", "B"], times=times, offsets=offsets)
+        charge = feed(spark, "chargedata", ["1.5"], keys=["B"])
+        churn_feed = feed(spark, CHURN_TOPIC, ["True", "False"], keys=["A", "A"], times=[T0, T0])
+        feeds = {CALLS_TOPIC: calls, "chargedata": charge, CHURN_TOPIC: churn_feed}
+        assert packable(calls) == (offsets[2] < 10**16)
+        got = {r["subscriber"]: tuple(r)[1:] for r in subscribers.subscriber_usage_profile(feeds).collect()}
+        # Ties on time go to the greater offset: A's calls come from offset 3, its flag from offset 1.
+        assert got == {"A": (30, 970, None, False), "B": (40, 960, 1.5, None)}
