@@ -241,7 +241,9 @@ def test_latest_values_exact_inside_and_outside_the_packing_range(spark):
 
     times = [T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1), T0]
     for offsets in ([1, 2, 3, 4], [1, 2, 10**17, 4]):
-        calls = feed(spark, CALLS_TOPIC, ["10", "20", "30", "40"], keys=["A", "A", "A", "B"], times=times, offsets=offsets)
+        calls = feed(
+            spark, CALLS_TOPIC, ["10", "20", "30", "40"], keys=["A", "A", "A", "B"], times=times, offsets=offsets
+        )
         charge = feed(spark, "chargedata", ["1.5"], keys=["B"])
         churn_feed = feed(spark, CHURN_TOPIC, ["True", "False"], keys=["A", "A"], times=[T0, T0])
         feeds = {CALLS_TOPIC: calls, "chargedata": charge, CHURN_TOPIC: churn_feed}
