@@ -26,6 +26,10 @@ def with_ordinal(
     name: str = "customer_id",
     width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Adds ``name`` = 1..n in (group, position) arrival order, computed without a global sort."""
+    """Adds ``name`` = 1..n in (group, position) arrival order, computed without a global sort.
+
+    Rows with equal group and position must be identical copies, as records of a feed are.
+    """
     group, position = order_by
-    return number_rows(df, [group], position, name, width)
+    carry = tuple(c for c in df.columns if c not in (group, position))
+    return number_rows(df, [group], position, name, width, carry=carry)

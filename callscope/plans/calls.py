@@ -63,6 +63,7 @@ def remaining_calls_series(results: DataFrame, width: int = DEFAULT_BUCKET_WIDTH
         "src_offset",
         "customer_id",
         width,
+        carry=("remaining_calls",),
     )
     return numbered.select("customer_id", "remaining_calls")
 

@@ -88,10 +88,11 @@ def partition_offset_ranges(feeds: dict[str, DataFrame]) -> DataFrame:
 def offset_gaps(feeds: dict[str, DataFrame], width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Each maximal run of offsets missing between a partition's first and last offset.
 
-    Copies of a record see their own offset as the next one, so each gap is found exactly once,
-    by the last copy before it.
+    Offsets are made distinct first (combining copies map-side), so the bucketed scan sorts at
+    most one row per offset however often a record was redelivered.
     """
-    nxt = next_position(_positions(feeds), PARTITION, "src_offset", "next_offset", width)
+    offsets = _positions(feeds).distinct()
+    nxt = next_position(offsets, PARTITION, "src_offset", "next_offset", width)
     gaps = nxt.where(F.col("next_offset") > F.col("src_offset") + 1)
     return gaps.select(
         *PARTITION,
@@ -103,11 +104,13 @@ def offset_gaps(feeds: dict[str, DataFrame], width: int = DEFAULT_BUCKET_WIDTH)
 
 def out_of_order_timestamps(feeds: dict[str, DataFrame], width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per topic partition: distinct records, records older than an earlier offset, largest lag."""
-    scanned = prior_max(_positions(feeds, "msg_ts"), PARTITION, "src_offset", "msg_ts", "_prior", "_first", width)
-    late = F.col("_first") & (F.col("msg_ts") < F.col("_prior"))
+    # Copies are identical rows: one row per record, combined map-side before the scan.
+    records = _positions(feeds, "msg_ts").groupBy(*RECORD_ID).agg(F.min("msg_ts").alias("msg_ts"))
+    scanned = prior_max(records, PARTITION, "src_offset", "msg_ts", "_prior", width=width)
+    late = F.col("msg_ts") < F.col("_prior")
     lag_us = F.unix_micros(F.col("_prior")) - F.unix_micros(F.col("msg_ts"))
     return scanned.groupBy(*PARTITION).agg(
-        F.count_if("_first").alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count_if(late).alias("late_records"),
         F.coalesce(F.max(F.when(late, lag_us)), F.lit(0)).cast("bigint").alias("max_lag_us"),
     )

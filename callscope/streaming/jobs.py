@@ -55,31 +55,35 @@ def remaining_calls_to_csv(
     return launch(csv_stream_writer(remaining_calls(calls), out_path), name, checkpoint_root, processing_time)
 
 
-def append_new_records(store, table: str, rows: DataFrame) -> None:
-    """Append rows whose (src_partition, src_offset) the table does not hold yet.
-
-    Copies within the batch are dropped, then rows already stored are skipped, so a replayed
-    batch or a copy that arrives in a later batch stores nothing twice. Only the stored offset
-    range of the partitions in the batch is read: the ranges (one row per partition) become
+def append_new(
+    store, table: str, rows: DataFrame, schema, groups: list[str], position: str = "src_offset"
+) -> None:
+    """Append rows whose identity (``groups`` + ``position``) the table does not hold yet.
+
+    Copies within the batch are dropped first (they are identical rows, so a distinct combines
+    them map-side however many there are), then rows already stored are skipped, so a replayed
+    batch or a copy that arrives in a later batch stores nothing twice. Only the stored position
+    range of each group in the batch is read: the ranges (one row per topic partition) become
     filters that reach the parquet scan.
     """
-    key = ["src_partition", "src_offset"]
-    fresh = rows.dropDuplicates(key)
+    key = [*groups, position]
+    fresh = rows.distinct()
     if store.exists(table):
-        ranges = fresh.groupBy("src_partition").agg(F.min("src_offset").alias("lo"), F.max("src_offset").alias("hi"))
-        spans = ranges.collect()
+        spans = fresh.groupBy(*groups).agg(F.min(position).alias("_lo"), F.max(position).alias("_hi")).collect()
         if not spans:
             return
-        window = reduce(
-            lambda acc, r: acc
-            | ((F.col("src_partition") == r["src_partition"]) & F.col("src_offset").between(r["lo"], r["hi"])),
-            spans[1:],
-            (F.col("src_partition") == spans[0]["src_partition"])
-            & F.col("src_offset").between(spans[0]["lo"], spans[0]["hi"]),
-        )
-        stored = store.read(table).where(window).select(*key)
+        conditions = []
+        for span in spans:
+            same = [F.col(g) == F.lit(span[g]) for g in groups]
+            conditions.append(reduce(lambda a, b: a & b, same, F.col(position).between(span["_lo"], span["_hi"])))
+        stored = store.read(table).where(reduce(lambda a, b: a | b, conditions)).select(*key)
         fresh = fresh.join(stored, key, "left_anti")
-    store.append(fresh, table, REMAINING_CALLS_SCHEMA)
+    store.append(fresh, table, schema)
+
+
+def append_new_records(store, table: str, rows: DataFrame) -> None:
+    """Append remaining-calls rows whose (src_partition, src_offset) is not stored yet."""
+    append_new(store, table, rows, REMAINING_CALLS_SCHEMA, ["src_partition"])
 
 
 def remaining_calls_to_table(

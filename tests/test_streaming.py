@@ -251,3 +251,22 @@ def test_latest_values_exact_inside_and_outside_the_packing_range(spark):
         got = {r["subscriber"]: tuple(r)[1:] for r in subscribers.subscriber_usage_profile(feeds).collect()}
         # Ties on time go to the greater offset: A's calls come from offset 3, its flag from offset 1.
         assert got == {"A": (30, 970, None, False), "B": (40, 960, 1.5, None)}
+
+
+def test_dedupe_to_table_survives_restart(spark, scratch):
+    landing, store, ck = f"{scratch}/landing", _store(spark, scratch), f"{scratch}/ck"
+    _land(feed(spark, CALLS_TOPIC, ["1", "1", "2"], offsets=[0, 0, 1], times=[T0, T0, T0]), landing, CALLS_TOPIC)
+    stateful.dedupe_to_table(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck)
+    _land(feed(spark, CALLS_TOPIC, ["2", "3", "3"], offsets=[1, 2, 2], times=[T0, T0, T0]), landing, CALLS_TOPIC)
+    stateful.dedupe_to_table(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck)
+    assert sorted(r["src_offset"] for r in store.read("records").collect()) == [0, 1, 2]
+
+
+def test_numbering_spreads_many_copies(spark):
+    from callscope.operators.ordered import number_rows
+
+    rows = [(0, 5)] * 7 + [(0, 2)] * 3 + [(1, 0)]
+    df = spark.createDataFrame(rows, "p int, o bigint")
+    got = sorted((r["n"], r["p"], r["o"]) for r in number_rows(df, ["p"], "o", "n", width=2, chunk=2).collect())
+    assert [n for n, _, _ in got] == list(range(1, 12))
+    assert [(p, o) for _, p, o in got] == [(0, 2)] * 3 + [(0, 5)] * 7 + [(1, 0)]
