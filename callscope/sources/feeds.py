@@ -105,7 +105,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def by_topic(records: DataFrame, topics: list[str] | None = None) -> dict[str, DataFrame]:
+    """Split one record stream (for example a subscription to 'calls,chargedata,churn') by topic.
+
+    The multi-topic jobs parse each topic its own way; they take the pieces as a dict and
+    recombine them with one union, so the source is still read once per micro-batch.
+    """
+    names = topics if topics is not None else list(FEED_TABLES)
+    return {t: records.where(F.col("topic") == F.lit(t)) for t in names}
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
-    """A Kafka topic as a stream with the feed schema (needs the spark-sql-kafka package)."""
+    """A Kafka topic as a stream with the feed schema (needs the spark-sql-kafka package).
+
+    ``topic`` may list several topics separated by commas; ``by_topic`` splits the result.
+    """
     raw = spark.readStream.format("kafka").options(**kafka_options(servers, topic, **options)).load()
     return from_kafka_records(raw)

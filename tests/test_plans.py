@@ -77,3 +77,13 @@ def test_kafka_records_get_the_feed_schema(spark):
     records = from_kafka_records(kafka)
     assert records.schema == FEED_SCHEMA
     assert tuple(records.first())[:5] == (b"S1", b"110;S1", "calls", 3, 42)
+
+
+def test_one_stream_split_by_topic_gives_per_topic_counts(spark):
+    from callscope.plans.feed_health import topic_counts
+    from callscope.sources.feeds import by_topic
+    from tests.feeds import feed
+
+    mixed = feed(spark, "calls", ["1", "x"]).unionByName(feed(spark, "churn", ["True", None]))
+    got = {r["topic"]: tuple(r)[1:] for r in topic_counts(by_topic(mixed)).collect()}
+    assert got == {"calls": (2, 0, 1), "churn": (2, 1, 1)}
