@@ -67,18 +67,23 @@ def append_new(
     filters that reach the parquet scan.
     """
     key = [*groups, position]
-    fresh = rows.distinct()
-    if store.exists(table):
-        spans = fresh.groupBy(*groups).agg(F.min(position).alias("_lo"), F.max(position).alias("_hi")).collect()
-        if not spans:
-            return
-        conditions = []
-        for span in spans:
-            same = [F.col(g) == F.lit(span[g]) for g in groups]
-            conditions.append(reduce(lambda a, b: a & b, same, F.col(position).between(span["_lo"], span["_hi"])))
-        stored = store.read(table).where(reduce(lambda a, b: a | b, conditions)).select(*key)
-        fresh = fresh.join(stored, key, "left_anti")
-    store.append(fresh, table, schema)
+    # Two actions read the batch (the ranges, then the append): keep it for the write only.
+    fresh = rows.distinct().persist()
+    try:
+        if store.exists(table):
+            spans = fresh.groupBy(*groups).agg(F.min(position).alias("_lo"), F.max(position).alias("_hi")).collect()
+            if not spans:
+                return
+            conditions = []
+            for span in spans:
+                same = [F.col(g) == F.lit(span[g]) for g in groups]
+                conditions.append(reduce(lambda a, b: a & b, same, F.col(position).between(span["_lo"], span["_hi"])))
+            stored = store.read(table).where(reduce(lambda a, b: a | b, conditions)).select(*key)
+            store.append(fresh.join(stored, key, "left_anti"), table, schema)
+        else:
+            store.append(fresh, table, schema)
+    finally:
+        fresh.unpersist()
 
 
 def append_new_records(store, table: str, rows: DataFrame) -> None:
