@@ -15,7 +15,7 @@ from callscope.operators.aggregates import band_shares, count_by, mean_of
 from callscope.operators.quarantine import QUARANTINED, read_split, split_usable
 from callscope.plans.sql_parts import CHARGE, DOUBLE_FORM, MEASURE, TEXT
 from callscope.schemas import BAND_COUNTS_SCHEMA, BASELINE_SCHEMA, CHARGE_TOPIC
-from callscope.sinks.tables import CatalogTables
+from callscope.sinks.tables import CatalogTables, TableStore
 from callscope.sources.feeds import read_baseline, read_feed
 from callscope.workspace import run_folder
 
@@ -108,7 +108,7 @@ def charge_shares_fixed_mean(feed: DataFrame, baseline: float = FIXED_BASELINE)
     return band_shares(charges(feed), "charge", baseline)
 
 
-def average_then_shares(feed: DataFrame, store, table: str = "average") -> DataFrame:
+def average_then_shares(feed: DataFrame, store: TableStore, table: str = "average") -> DataFrame:
     """Store the mean charge as the baseline table, then split the charges around it.
 
     The stored table is read back for the second step, exactly as a separate share job would
@@ -220,7 +220,9 @@ def average_then_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_then_shares(_feed(spark, data_dir), store)
 
 
-def table_write_roundtrip(feed: DataFrame, store, table: str = "charge_bands", writes: int = 2) -> DataFrame:
+def table_write_roundtrip(
+    feed: DataFrame, store: TableStore, table: str = "charge_bands", writes: int = 2
+) -> DataFrame:
     """Replace ``table`` with the band counts (``writes`` times) and read it back."""
     bands = charge_bands(feed)
     for _ in range(writes):

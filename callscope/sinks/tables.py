@@ -12,6 +12,7 @@ the same table, not doubled rows.
 from __future__ import annotations
 
 import re
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ def _checked(name: str) -> str:
     return name
 
 
+class TableStore(Protocol):
+    """What the jobs need from a place that holds named tables."""
+
+    def replace(self, df: DataFrame, name: str, schema: StructType | None = None) -> None: ...
+
+    def append(self, df: DataFrame, name: str, schema: StructType | None = None) -> None: ...
+
+    def read(self, name: str) -> DataFrame: ...
+
+    def exists(self, name: str) -> bool: ...
+
+    def create(self, name: str, schema: StructType, partition_by: list[str] | None = None) -> None: ...
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and types, taken by name from ``df``."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -105,6 +120,11 @@ class JdbcTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, _checked(name), properties=self.properties)
 
+    def create(self, name: str, schema: StructType, partition_by: list[str] | None = None) -> None:
+        """Create the table with ``schema`` if it does not exist; partitioning is left to the database."""
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.jdbc(self.url, _checked(name), mode="ignore", properties=self.properties)
+
     def exists(self, name: str) -> bool:
         """True when the database has the table (its schema can be fetched)."""
         try:

@@ -34,6 +34,7 @@ from callscope.sinks.files import csv_stream_writer
 from callscope.sources.feeds import read_baseline, read_feed_stream
 from callscope.sources.results import read_results_csv
 from callscope.streaming.runner import RAISE, launch, publish, state_partitions
+from callscope.sinks.tables import TableStore
 from callscope.workspace import JobSpace
 
 # State partitions for aggregates with a handful of groups.
@@ -56,7 +57,7 @@ def remaining_calls_to_csv(
 
 
 def append_new(
-    store, table: str, rows: DataFrame, schema, groups: list[str], position: str = "src_offset"
+    store: TableStore, table: str, rows: DataFrame, schema, groups: list[str], position: str = "src_offset"
 ) -> None:
     """Append rows whose identity (``groups`` + ``position``) the table does not hold yet.
 
@@ -86,13 +87,13 @@ def append_new(
         fresh.unpersist()
 
 
-def append_new_records(store, table: str, rows: DataFrame) -> None:
+def append_new_records(store: TableStore, table: str, rows: DataFrame) -> None:
     """Append remaining-calls rows whose (src_partition, src_offset) is not stored yet."""
     append_new(store, table, rows, REMAINING_CALLS_SCHEMA, ["src_partition"])
 
 
 def remaining_calls_to_table(
-    calls: DataFrame, store, checkpoint_root: str, table: str = "remaining_calls",
+    calls: DataFrame, store: TableStore, checkpoint_root: str, table: str = "remaining_calls",
     name: str = "remaining_calls_to_table", on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -104,7 +105,7 @@ def remaining_calls_to_table(
 
 
 def snapshot_to_table(
-    result: DataFrame, store, table: str, schema, checkpoint_root: str, name: str, on_error: str = RAISE,
+    result: DataFrame, store: TableStore, table: str, schema, checkpoint_root: str, name: str, on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep a running aggregate in ``table``, replaced whole after every batch."""
@@ -115,7 +116,7 @@ def snapshot_to_table(
         return launch(publish(result, write, "complete", on_error), name, checkpoint_root, processing_time)
 
 
-def read_snapshot(store, table: str, schema, empty: DataFrame) -> DataFrame:
+def read_snapshot(store: TableStore, table: str, schema, empty: DataFrame) -> DataFrame:
     """The stored snapshot, or the result over no input when no batch ever ran."""
     if store.exists(table):
         return store.read(table)
@@ -127,7 +128,7 @@ def _empty_feed(spark: SparkSession) -> DataFrame:
 
 
 def churn_totals_to_table(
-    churn: DataFrame, store, checkpoint_root: str, table: str = "churn_counts",
+    churn: DataFrame, store: TableStore, checkpoint_root: str, table: str = "churn_counts",
     name: str = "churn_counts_to_table", on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -138,7 +139,7 @@ def churn_totals_to_table(
 
 
 def average_charge_to_table(
-    feed: DataFrame, store, checkpoint_root: str, table: str = "average",
+    feed: DataFrame, store: TableStore, checkpoint_root: str, table: str = "average",
     name: str = "average_charge_to_table", on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -149,7 +150,7 @@ def average_charge_to_table(
 
 
 def charge_bands_to_table(
-    feed: DataFrame, store, checkpoint_root: str, table: str = "charge_bands",
+    feed: DataFrame, store: TableStore, checkpoint_root: str, table: str = "charge_bands",
     name: str = "charge_bands_to_table", on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -160,7 +161,7 @@ def charge_bands_to_table(
 
 
 def charge_shares_to_table(
-    feed: DataFrame, baseline: DataFrame, store, checkpoint_root: str, table: str = "percentage_data",
+    feed: DataFrame, baseline: DataFrame, store: TableStore, checkpoint_root: str, table: str = "percentage_data",
     name: str = "charge_shares_vs_stored_mean", on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -175,7 +176,7 @@ def charge_shares_to_table(
 
 
 def topic_counts_to_table(
-    feeds: dict[str, DataFrame], store, checkpoint_root: str, table: str = "topic_counts",
+    feeds: dict[str, DataFrame], store: TableStore, checkpoint_root: str, table: str = "topic_counts",
     name: str = "multi_topic_counts", on_error: str = RAISE,
     processing_time: str | None = None,
 ) -> StreamingQuery:
