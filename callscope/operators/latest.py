@@ -65,3 +65,30 @@ def packed_order(ts: str = "msg_ts", partition: str = "src_partition", offset: s
         f"+ CAST(`{partition}` AS DECIMAL(38,0)) * CAST('{10**16}' AS DECIMAL(38,0)) "
         f"+ CAST(`{offset}` AS DECIMAL(38,0))"
     )
+
+
+def in_packing_range(ts: str = "msg_ts", partition: str = "src_partition", offset: str = "src_offset") -> Column:
+    """True when a row's (ts, partition, offset) can be packed by ``packed_order``."""
+    micros = F.unix_micros(F.col(ts))
+    return (
+        (micros > F.lit(-MICROS_LIMIT))
+        & (micros < F.lit(MICROS_LIMIT))
+        & F.col(partition).between(0, PARTITION_LIMIT - 1)
+        & F.col(offset).between(0, OFFSET_LIMIT - 1)
+    )
+
+
+def latest_per_key_packed(
+    df: DataFrame, key: str, values: list[str], order: list[str] | None = None
+) -> DataFrame:
+    """As ``latest_per_key`` over (msg_ts, src_partition, src_offset), as a hash aggregate.
+
+    Also returns ``_outside``: the key's rows whose positions cannot be packed. Those rows take
+    no part in the choice, so the result is exact only where ``_outside`` is 0 for every key;
+    callers check that and fall back to ``latest_per_key`` otherwise.
+    """
+    order = order or ["msg_ts", "src_partition", "src_offset"]
+    inside = in_packing_range(*order)
+    ranked = df.withColumn("_order", F.when(inside, packed_order(*order))).withColumn("_out", ~inside)
+    picks = [F.max_by(c, F.col("_order")).alias(c) for c in [*order, *values]]
+    return ranked.groupBy(key).agg(*picks, F.count_if("_out").alias("_outside"))

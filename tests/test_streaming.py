@@ -270,3 +270,13 @@ def test_numbering_spreads_many_copies(spark):
     got = sorted((r["n"], r["p"], r["o"]) for r in number_rows(df, ["p"], "o", "n", width=2, chunk=2).collect())
     assert [n for n, _, _ in got] == list(range(1, 12))
     assert [(p, o) for _, p, o in got] == [(0, 2)] * 3 + [(0, 5)] * 7 + [(1, 0)]
+
+
+def test_upsert_batch_exact_inside_and_outside_the_packing_range(spark, scratch):
+    for i, far in enumerate((3, 10**17)):
+        store = _store(spark, scratch, f"u{i}")
+        times = [T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1)]
+        batch = feed(spark, CALLS_TOPIC, ["10", "20", "30"], keys=["A", "A", "A"], times=times, offsets=[1, 2, far])
+        stateful.upsert_batch(store, "latest", batch, 4)
+        rows = [tuple(r) for r in stateful.read_latest_calls(store, "latest").collect()]
+        assert rows == [("A", 30, 970, T0 + dt.timedelta(hours=1))]
