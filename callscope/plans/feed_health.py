@@ -25,7 +25,7 @@ def all_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {topic: read_feed(spark, data_dir, topic) for topic in TOPICS}
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -35,7 +35,7 @@ def feed_parse_quality(feeds: dict[str, DataFrame]) -> DataFrame:
         with_measure(df).select(F.col("topic"), parse_outcome(topic, "value", F.col(MEASURE_COLUMN)).alias("outcome"))
         for topic, df in feeds.items()
     ]
-    return _union(outcomes).groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("records"))
+    return union_all(outcomes).groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("records"))
 
 
 def topic_counts(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -49,7 +49,7 @@ def topic_counts(feeds: dict[str, DataFrame]) -> DataFrame:
         for topic, df in feeds.items()
     ]
     return (
-        _union(rows)
+        union_all(rows)
         .groupBy("topic")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -60,7 +60,7 @@ def topic_counts(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def _positions(feeds: dict[str, DataFrame], *extra: str) -> DataFrame:
-    return _union([df.select(*RECORD_ID, *extra) for df in feeds.values()])
+    return union_all([df.select(*RECORD_ID, *extra) for df in feeds.values()])
 
 
 def partition_offset_ranges(feeds: dict[str, DataFrame]) -> DataFrame:
