@@ -91,8 +91,8 @@ def offset_gaps(feeds: dict[str, DataFrame], width: int = DEFAULT_BUCKET_WIDTH)
     Offsets are made distinct first (combining copies map-side), so the bucketed scan sorts at
     most one row per offset however often a record was redelivered.
     """
-    offsets = _positions(feeds).distinct()
-    nxt = next_position(offsets, PARTITION, "src_offset", "next_offset", width)
+    raw = _positions(feeds)
+    nxt = next_position(raw.distinct(), PARTITION, "src_offset", "next_offset", width, summary_from=raw)
     gaps = nxt.where(F.col("next_offset") > F.col("src_offset") + 1)
     return gaps.select(
         *PARTITION,
@@ -105,8 +105,9 @@ def offset_gaps(feeds: dict[str, DataFrame], width: int = DEFAULT_BUCKET_WIDTH)
 def out_of_order_timestamps(feeds: dict[str, DataFrame], width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per topic partition: distinct records, records older than an earlier offset, largest lag."""
     # Copies are identical rows: one row per record, combined map-side before the scan.
-    records = _positions(feeds, "msg_ts").groupBy(*RECORD_ID).agg(F.min("msg_ts").alias("msg_ts"))
-    scanned = prior_max(records, PARTITION, "src_offset", "msg_ts", "_prior", width=width)
+    raw = _positions(feeds, "msg_ts")
+    records = raw.groupBy(*RECORD_ID).agg(F.min("msg_ts").alias("msg_ts"))
+    scanned = prior_max(records, PARTITION, "src_offset", "msg_ts", "_prior", width=width, summary_from=raw)
     late = F.col("msg_ts") < F.col("_prior")
     lag_us = F.unix_micros(F.col("_prior")) - F.unix_micros(F.col("msg_ts"))
     return scanned.groupBy(*PARTITION).agg(
