@@ -84,7 +84,14 @@ class CatalogTables:
         """
         self.create(name, schema, partition_by)
         rows = conform(df, self.schema(name))
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.qualified(name), overwrite=True)
+        # insertInto ignores a per-write overwrite mode; the session setting applies for this write.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.write.insertInto(self.qualified(name), overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
 
     def append(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
         self.create(name, schema or df.schema)

@@ -93,3 +93,34 @@ def test_quarantine_split_covers_every_record_once(spark, scratch):
     out2 = f"{scratch}/split2"
     split_usable(charges.classify_charges(charge_df), out2)
     assert read_split(spark, out2, charges.CLASSIFIED_CHARGES_SCHEMA, "quarantined", ["reason"]).count() == 2
+
+
+def test_replace_keeps_the_table_definition(spark, scratch):
+    from callscope.schemas import BAND_COUNTS_SCHEMA
+    from callscope.sinks.tables import CatalogTables
+
+    store = CatalogTables(spark, f"defs_{os.path.basename(scratch).replace('-', '_')}", f"{scratch}/tables")
+    first = spark.createDataFrame([("in avg", 3)], "band string, customers bigint")
+    store.replace(first, "bands", BAND_COUNTS_SCHEMA)
+    # Same columns in another order and with a narrower type: the declared definition wins.
+    second = spark.createDataFrame([(7, "Above avg"), (1, "Under avg")], "customers int, band string")
+    store.replace(second, "bands")
+    store.replace(second, "bands")
+    table = store.read("bands")
+    declared = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
+    assert declared == [("band", "string"), ("customers", "bigint")]
+    assert sorted(tuple(r) for r in table.collect()) == [("Above avg", 7), ("Under avg", 1)]
+
+
+def test_partition_replace_leaves_other_partitions(spark, scratch):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from callscope.sinks.tables import CatalogTables
+
+    schema = StructType(
+        [StructField("k", StringType()), StructField("v", IntegerType()), StructField("bucket", IntegerType())]
+    )
+    store = CatalogTables(spark, f"parts_{os.path.basename(scratch).replace('-', '_')}", f"{scratch}/tables")
+    store.replace_partitions(spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], schema), "t", schema, ["bucket"])
+    store.replace_partitions(spark.createDataFrame([("c", 3, 1)], schema), "t", schema, ["bucket"])
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1, 0), ("c", 3, 1)]

@@ -280,3 +280,14 @@ def test_upsert_batch_exact_inside_and_outside_the_packing_range(spark, scratch)
         stateful.upsert_batch(store, "latest", batch, 4)
         rows = [tuple(r) for r in stateful.read_latest_calls(store, "latest").collect()]
         assert rows == [("A", 30, 970, T0 + dt.timedelta(hours=1))]
+
+
+def test_upsert_keeps_subscribers_of_untouched_buckets(spark, scratch):
+    store = _store(spark, scratch, "many")
+    keys = [f"S{i}" for i in range(20)]
+    first = feed(spark, CALLS_TOPIC, ["10"] * 20, keys=keys)
+    stateful.upsert_batch(store, "latest", first, 8)
+    later = feed(spark, CALLS_TOPIC, ["99"], keys=["S0"], times=[T0 + dt.timedelta(days=1)], offsets=[100])
+    stateful.upsert_batch(store, "latest", later, 8)
+    got = {r["subscriber"]: r["total_day_calls"] for r in stateful.read_latest_calls(store, "latest").collect()}
+    assert got == {k: (99 if k == "S0" else 10) for k in keys}
