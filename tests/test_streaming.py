@@ -291,3 +291,23 @@ def test_upsert_keeps_subscribers_of_untouched_buckets(spark, scratch):
     stateful.upsert_batch(store, "latest", later, 8)
     got = {r["subscriber"]: r["total_day_calls"] for r in stateful.read_latest_calls(store, "latest").collect()}
     assert got == {k: (99 if k == "S0" else 10) for k in keys}
+
+
+def test_ledger_skips_a_replayed_batch(spark, scratch):
+    store = _store(spark, scratch, "ledger")
+    ledger = stateful.BatchLedger(store, "bands", stateful.RUNNING_MEAN_LEDGER)
+    batch = feed(spark, "chargedata", ["10", "20", "x"])
+    stateful.running_mean_batch(ledger, batch, 0)
+    stateful.running_mean_batch(ledger, batch, 0)
+    got = [tuple(r) for r in stateful.running_mean_bands_result(store, "bands").collect()]
+    assert got == [("Above avg", 1), ("Under avg", 2)]
+
+    shares = stateful.BatchLedger(store, "shares", stateful.SHARES_LEDGER)
+
+    def baseline():
+        return spark.createDataFrame([(15.0,)], "avg_value double")
+
+    stateful.moving_baseline_batch(shares, baseline, batch, 0)
+    stateful.moving_baseline_batch(shares, baseline, batch, 0)
+    row = stateful.moving_baseline_shares_result(store, "shares").first()
+    assert (row["above_count"], row["below_count"], row["within_count"]) == (1, 1, 0)
