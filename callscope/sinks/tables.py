@@ -84,14 +84,16 @@ class CatalogTables:
         """
         self.create(name, schema, partition_by)
         rows = conform(df, self.schema(name))
-        # insertInto ignores a per-write overwrite mode; the session setting applies for this write.
+        # insertInto ignores a per-write overwrite mode; the setting of the session that runs the
+        # write applies (inside a stream's batch writer that is the stream's own session).
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        session = rows.sparkSession
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             rows.write.insertInto(self.qualified(name), overwrite=True)
         finally:
-            self.spark.conf.set(key, before)
+            session.conf.set(key, before)
 
     def append(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
         self.create(name, schema or df.schema)

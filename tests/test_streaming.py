@@ -311,3 +311,15 @@ def test_ledger_skips_a_replayed_batch(spark, scratch):
     stateful.moving_baseline_batch(shares, baseline, batch, 0)
     row = stateful.moving_baseline_shares_result(store, "shares").first()
     assert (row["above_count"], row["below_count"], row["within_count"]) == (1, 1, 0)
+
+
+def test_streamed_upsert_keeps_untouched_subscribers(spark, scratch):
+    landing, store, ck = f"{scratch}/landing", _store(spark, scratch, "streamed"), f"{scratch}/ck"
+    keys = [f"S{i}" for i in range(20)]
+    _land(feed(spark, CALLS_TOPIC, ["10"] * 20, keys=keys), landing, CALLS_TOPIC)
+    stateful.latest_calls_upsert(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck, buckets=8)
+    later = feed(spark, CALLS_TOPIC, ["99"], keys=["S0"], times=[T0 + dt.timedelta(days=1)], offsets=[100])
+    _land(later, landing, CALLS_TOPIC)
+    stateful.latest_calls_upsert(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck, buckets=8)
+    got = {r["subscriber"]: r["total_day_calls"] for r in stateful.read_latest_calls(store).collect()}
+    assert got == {k: (99 if k == "S0" else 10) for k in keys}
