@@ -98,6 +98,8 @@ def remaining_calls_to_table(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each record's calls and calls left to a table, each record position once."""
+    store.create(table, REMAINING_CALLS_SCHEMA)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new_records(store, table, batch)
 
@@ -109,6 +111,9 @@ def snapshot_to_table(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep a running aggregate in ``table``, replaced whole after every batch."""
+    # Declared before the start, so a restart in a new process finds the table again.
+    store.create(table, schema or result.schema)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         store.replace(batch, table, schema)
 
@@ -117,8 +122,8 @@ def snapshot_to_table(
 
 
 def read_snapshot(store: TableStore, table: str, schema, empty: DataFrame) -> DataFrame:
-    """The stored snapshot, or the result over no input when no batch ever ran."""
-    if store.exists(table):
+    """The stored snapshot, or the result over no input when no batch ever wrote one."""
+    if store.exists(table) and store.read(table).limit(1).count() > 0:
         return store.read(table)
     return empty
 
