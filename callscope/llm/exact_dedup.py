@@ -1,7 +1,9 @@
 """Exact duplicates by sorting content.
 
-Spark samples the texts for splitters, range-partitions by them and sorts each range, spilling to
-disk when it must. Equal texts end up next to each other, where they are compared in full.
+Spark samples the rows for splitters, range-partitions by them and sorts each range, spilling to
+disk when it must. Equal texts end up next to each other, where they are compared in full. Rows are
+ordered by the start of the text, then its digest, then the whole text: splitters stay short, and
+texts that start alike can still be dealt over several ranges.
 
 A text copied so often that its run would fill a range is cut: its copies are dealt over several
 pieces by identifier. Such texts are found by counting digests, combined before the shuffle, and
@@ -19,6 +21,8 @@ from callscope.llm.inputs import id_and_text, read_table, shuffle_width
 
 # A run of copies shorter than this is never cut.
 SHORT_RUN = 1000
+# Characters of the text that the splitters hold.
+START = 32
 
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -65,8 +69,9 @@ def exact_copies(
     rows = rows.join(F.broadcast(long_runs), "text_sha256", "left")
     rows = rows.withColumn("piece", F.when(F.col("all_copies").isNotNull(), F.pmod(F.hash("doc_id"), F.lit(pieces))).otherwise(0))
 
-    same = Window.partitionBy("text", "piece")
-    found = rows.repartitionByRange("text", "piece").select(
+    rows = rows.withColumn("start", F.substring("text", 1, START))
+    same = Window.partitionBy("start", "text_sha256", "piece", "text")
+    found = rows.repartitionByRange("start", "text_sha256", "piece").select(
         "doc_id",
         F.coalesce("all_keep", chosen("doc_id").over(same)).alias("keep_id"),
         F.coalesce("all_copies", F.count(F.lit(1)).over(same)).alias("group_size"),
