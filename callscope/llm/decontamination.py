@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.inputs import read_table
+from callscope.llm.inputs import WORD_BYTES, read_table
 
 WINDOW = 10
 # Words of items in one automaton, which keeps it under about 100 MB.
@@ -28,9 +28,6 @@ MAX_COVERAGE = 0.5
 HITS_TYPE = "array<struct<first:int,last:int>>"
 FOUND_TYPE = f"n_words bigint, hits {HITS_TYPE}, items array<string>"
 
-# Bytes of UTF-8 text: A-Z in lower case, other ASCII characters than letters and digits as a space.
-_WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
-
 BENCHMARK_HITS_SQL = r"""
 WITH doc_words AS (
     SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -62,7 +59,7 @@ FROM doc_words LEFT JOIN hits USING (doc_id) LEFT JOIN items USING (doc_id)
 
 def words_of(text: str) -> list[bytes]:
     """Runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
-    return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
+    return text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
 class ItemAutomaton:
@@ -213,7 +210,7 @@ def _without_words(texts: pd.Series, hits: pd.Series) -> pd.Series:
         if text is None:
             return None
         data = text.encode("utf-8", "surrogatepass")
-        spaced = np.frombuffer(data.translate(_WORD_BYTES), np.uint8) == 0x20
+        spaced = np.frombuffer(data.translate(WORD_BYTES), np.uint8) == 0x20
         edges = np.flatnonzero(np.diff(np.concatenate(([True], spaced, [True])))).reshape(-1, 2)
         parts, at = [], 0
         for run in runs:
