@@ -9,25 +9,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callscope.llm.bpe import encode_and_decode, read_definition
 from callscope.llm.decontamination import remove_benchmark_passages
 from callscope.llm.exact_dedup import drop_exact_copies
 from callscope.llm.inputs import read_table
+from callscope.llm.language_id import keep_identified
+from callscope.llm.near_dedup import drop_near_duplicates
 from callscope.workspace import run_folder
 
 
+def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a main language go."""
+    return keep_identified(docs)
+
+
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text, the one with the largest doc_id stays."""
     return drop_exact_copies(docs)
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each class of near duplicates, the document with the smallest doc_id stays."""
+    return drop_near_duplicates(docs)
+
+
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of benchmark items are cut out; documents that mostly consist of them go."""
     return remove_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every document as token ids, with the text that they decode to."""
+    return encode_and_decode(docs, read_definition())
+
+
 STAGES = [
+    ("language", language),
     ("exact_dedup", exact_dedup),
+    ("near_dedup", near_dedup),
     ("benchmark_decontamination", decontamination),
+    ("tokens", tokens),
 ]
 
 
