@@ -28,33 +28,48 @@ from callscope.llm.word_table import join_back, word_values
 DEPTH = 4
 # Contexts in the tree; with their probabilities they take about 50 MB.
 MAX_CONTEXTS = 32_000
-# Bytes scored at a time.
-CHUNK = 1 << 21
+# Bytes handled at a time, unless a single text is longer.
+CHUNK = 1 << 22
 
-_LN10 = np.log(10)
 
+def _framed(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts as bytes, each after DEPTH zeros and closed by one, about CHUNK bytes at a time.
 
-def _framed(texts) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as bytes, each after DEPTH zeros and closed by one, and where each starts."""
-    parts = [bytes(DEPTH) + t.encode("utf-8", "surrogatepass") + b"\0" for t in texts]
-    starts = np.cumsum([0, *map(len, parts)])
-    return np.frombuffer(b"".join(parts), np.uint8), starts
-
-
-def _places(starts: np.ndarray) -> np.ndarray:
-    """True where a byte belongs to a text or closes it, false in the zeros before a text."""
-    inside = np.ones(starts[-1], bool)
-    inside[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = False
-    return inside
+    With the bytes come the starts of the texts, and which bytes belong to a text or close it.
+    """
+    parts: list[bytes] = []
+    size = 0
+    for i, text in enumerate(texts, 1):
+        parts.append(bytes(DEPTH) + text.encode("utf-8", "surrogatepass") + b"\0")
+        size += len(parts[-1])
+        if i == len(texts) or size >= CHUNK:
+            starts = np.cumsum([0, *map(len, parts)])
+            inside = np.ones(starts[-1], bool)
+            inside[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = False
+            yield np.frombuffer(b"".join(parts), np.uint8), starts[:-1], inside
+            parts, size = [], 0
+
+
+def _merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.concatenate([c for c, _ in parts])
+    order = np.argsort(codes, kind="stable")
+    found, first = np.unique(codes[order], return_index=True)
+    return found, np.add.reduceat(np.concatenate([n for _, n in parts])[order], first)
 
 
 def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of all sequences of DEPTH + 1 bytes in a partition, merged as they come."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        data, starts = _framed(batch["text"])
-        codes = np.zeros(max(0, len(data) - DEPTH), np.int64)
-        for k in range(DEPTH + 1):
-            codes = codes << 8 | data[k : k + len(codes)]
-        found, n = np.unique(codes[_places(starts)[DEPTH:]], return_counts=True)
+        for data, _, inside in _framed(batch["text"]):
+            codes = np.zeros(len(data) - DEPTH, np.int64)
+            for k in range(DEPTH + 1):
+                codes = codes << 8 | data[k : k + len(codes)]
+            parts.append(np.unique(codes[inside[DEPTH:]], return_counts=True))
+            if len(parts) == 16:
+                parts = [_merge_counts(parts)]
+    if parts:
+        found, n = _merge_counts(parts)
         yield pd.DataFrame({"sequence": found, "n": n})
 
 
@@ -135,20 +150,19 @@ class ContextTree:
             log_probs += np.repeat(both, 128 >> level, axis=1)
         return cls(longer, log_probs)
 
-    def score(self, texts) -> np.ndarray:
+    def score(self, texts: pd.Series) -> np.ndarray:
         """The log10 probability of each text, its end included."""
-        data, starts = _framed(texts)
-        logs = np.zeros(len(data), np.float32)
-        lacking = len(self.log_probs)
-        for a in range(DEPTH, len(data), CHUNK):
-            b = min(a + CHUNK, len(data))
-            context = deepest = np.zeros(b - a, np.int32)
+        scores, lacking = [], len(self.log_probs)
+        for data, starts, inside in _framed(texts):
+            context = deepest = np.zeros(len(data) - DEPTH, np.int32)
             for k in range(1, DEPTH + 1):
-                context = self.longer[context, data[a - k : b - k]]
+                context = self.longer[context, data[DEPTH - k : len(data) - k]]
                 deepest = np.where(context == lacking, deepest, context)
-            logs[a:b] = self.log_probs[deepest, data[a:b]]
-        logs[~_places(starts)] = 0
-        return np.add.reduceat(logs, starts[:-1], dtype=np.float64) / _LN10 if len(starts) > 1 else np.zeros(0)
+            logs = np.zeros(len(data), np.float32)
+            logs[DEPTH:] = self.log_probs[deepest, data[DEPTH:]]
+            logs[~inside] = 0
+            scores.append(np.add.reduceat(logs, starts, dtype=np.float64) / np.log(10))
+        return np.concatenate([np.zeros(0), *scores])
 
 
 def train(texts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> ContextTree:
