@@ -149,7 +149,7 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document with its class of near duplicates: doc_id, class_id, class_size.
+    """One row per document with its class of near duplicates: doc_id, class_id.
 
     Documents are linked when their bags of five-word shingles have a weighted Jaccard similarity of
     0.8 or more, and linked documents form a class, named by its smallest doc_id. Words are letters
@@ -179,9 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     firsts = bags.select("bag", F.col("first.doc_id").alias("node")).join(classes, "node", "left")
     firsts = firsts.select("bag", F.coalesce("component", "node").alias("class_id"))
-    found = signed.select("doc_id", "bag").join(firsts, "bag", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    sizes = found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return found.join(sizes, "class_id", "left").select("doc_id", "class_id", F.coalesce("class_size", F.lit(1)).alias("class_size"))
+    return signed.select("doc_id", "bag").join(firsts, "bag", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
