@@ -18,7 +18,7 @@ from callscope.llm.inputs import read_table, text_or_empty
 from callscope.llm.span_tagger import WINDOW, SpanTagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
-# Labelled documents that the tagger is fitted on, at most: those with the smallest hashes.
+# Documents that the tagger is fitted on, at most; they are drawn by the hash of their text.
 TRAINING_DOCUMENTS = 1500
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,pattern:boolean>>"
 
@@ -111,10 +111,11 @@ def _training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.n
 
 def train_tagger(docs: DataFrame, text_col: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> SpanTagger | None:
     """A tagger fitted on at most ``max_documents`` texts with a digit or an @; None if there are none."""
-    rows = docs.where(F.col(text_col).rlike(_MAYBE)).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order"))
+    rows = docs.where(F.col(text_col).rlike(_MAYBE)).select(F.col(text_col).alias("text"))
+    share = int(1_000_000 * max_documents / max(1, rows.count())) + 1
     # Long texts are cut around their labels before they reach the driver.
     around = F.regexp_extract_all(F.col("text"), F.lit(r"(?s)(.{0,90}[0-9@].{0,120})"), F.lit(1))
-    rows = rows.orderBy("order").limit(max_documents).select(F.array_join(F.slice(around, 1, 8), " "))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(max_documents).select(F.array_join(F.slice(around, 1, 8), " "))
     codes, tags = _training_windows([row[0] for row in rows.collect()])
     if not len(codes):
         return None
