@@ -26,6 +26,8 @@ from callscope.llm.inputs import read_table
 from callscope.workspace import run_folder
 
 RECORDS, INDEX = "archive/pages.warc", "indexes/pages.cdx"
+# Records that a task holds at a time, beside the batch that Spark hands it.
+AT_ONCE = 256
 WARC_DATE = "1970-01-01T00:00:00Z"
 RECORD_FIELDS = "page_id bigint, url string, record_type string, payload binary, payload_bytes bigint, payload_digest string, refers_to bigint"
 
@@ -153,9 +155,9 @@ class ZipReader:
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The lines of one ZIP file with all rows of a partition."""
     file, index, at = ZipLines(), [], 0
-    for batch in batches:
+    for rows in (batch.iloc[k : k + AT_ONCE] for batch in batches for k in range(0, len(batch), AT_ONCE)):
         lines = [] if file.offset else [file.open(RECORDS)]
-        for page_id, url, payload, first_id in batch.itertuples(index=False):
+        for page_id, url, payload, first_id in rows.itertuples(index=False):
             record = warc_record(page_id, url, payload, first_id)
             index.append(b"%d %d %d\n" % (page_id, at, len(record)))
             at += len(record)
@@ -190,8 +192,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for content in batch["content"]:
                 file = ZipReader(lambda start, length: content[start : start + length], len(content))
                 places = [line.split(b" ") for line in file.read(INDEX).splitlines()]
-                for at in range(0, len(places), 1000):
-                    records = [read_record(file.read(RECORDS, int(a), int(n))) for _, a, n in places[at : at + 1000]]
+                for at in range(0, len(places), AT_ONCE):
+                    records = [read_record(file.read(RECORDS, int(a), int(n))) for _, a, n in places[at : at + AT_ONCE]]
                     frame = pd.DataFrame(records, columns=[f.split()[0] for f in RECORD_FIELDS.split(", ")])
                     yield frame.astype({"refers_to": "Int64"})
 
