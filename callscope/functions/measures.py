@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callscope.functions.numbers import has_double_form, has_int_form, lenient_double, lenient_int
+from callscope.functions.numbers import has_int_form, lenient_double, lenient_int
 from callscope.functions.payload import measure_text, payload_text
 from callscope.schemas import CALLS_TOPIC, CHARGE_TOPIC, CHURN_TOPIC
 
@@ -141,7 +141,7 @@ def charge_rejection(value: Column | str = "value", field0: Column | None = None
         field0 = measure_text(v)
     return (
         F.when(v.isNull(), F.lit(NULL_PAYLOAD))
-        .when(has_double_form(field0), F.lit(None).cast("string"))
+        .when(lenient_double(field0).isNotNull(), F.lit(None).cast("string"))
         .when(field0 == F.lit(""), F.lit(EMPTY))
         .when(field0 == F.lit(HEADER_LINES[CHARGE_TOPIC]), F.lit(HEADER))
         .otherwise(F.lit(MALFORMED))

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Both forms end with the text: a plain '$' would also match before a final line separator.
 # Optional sign, then digits with an optional '.' and further digits; at least a digit or a dot.
-INT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)$"
+INT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)\z"
 
 # Optional sign, digits with optional fraction (or a fraction alone), optional exponent.
-DOUBLE_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Spellings of the special double values, compared in lower case.
 NAN_SPELLINGS = ["nan", "+nan", "-nan"]
@@ -45,13 +46,6 @@ def lenient_int(text: Column | str) -> Column:
     return F.when(has_int_form(t), F.concat(sign, F.lit("0"), digits).try_cast("int"))
 
 
-def has_double_form(text: Column | str) -> Column:
-    """True when the trimmed text is a decimal or scientific number or a NaN/Infinity spelling."""
-    t = _col(text)
-    specials = NAN_SPELLINGS + POSITIVE_INFINITY_SPELLINGS + NEGATIVE_INFINITY_SPELLINGS
-    return t.rlike(DOUBLE_FORM) | F.lower(t).isin(specials)
-
-
 def lenient_double(text: Column | str) -> Column:
     """Double value of an already trimmed text, else NULL.
 

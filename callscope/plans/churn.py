@@ -37,15 +37,20 @@ def churn_counts_deduped(feed: DataFrame) -> DataFrame:
 
 
 def churn_payload_spellings(feed: DataFrame) -> DataFrame:
-    """Records per exact payload spelling and the side each spelling is counted on."""
+    """Records per exact payload spelling and the side each spelling is counted on.
+
+    Raw payloads are counted first. Different invalid bytes can decode to the same text, so the few
+    distinct ones are summed again by their text.
+    """
     per_value = feed.groupBy("value").agg(F.count(F.lit(1)).alias("records"))
-    payload = payload_text("value")
+    per_text = per_value.groupBy(payload_text("value").alias("payload")).agg(F.sum("records").alias("records"))
+    payload = F.col("payload")
     side = (
         F.when(payload == CHURNED_PAYLOAD, F.lit("churned"))
         .when(payload == RETAINED_PAYLOAD, F.lit("retained"))
         .otherwise(F.lit("neither"))
     )
-    return per_value.select(payload.alias("payload"), "records", side.alias("counted_as"))
+    return per_text.select("payload", "records", side.alias("counted_as"))
 
 
 def churn_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:

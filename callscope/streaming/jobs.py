@@ -7,8 +7,6 @@ functions stream a landing folder in a bounded run and read the sink back.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,23 +61,19 @@ def append_new(
 
     Copies within the batch are dropped first (they are identical rows, so a distinct combines
     them map-side however many there are), then rows already stored are skipped, so a replayed
-    batch or a copy that arrives in a later batch stores nothing twice. Only the stored position
-    range of each group in the batch is read: the ranges (one row per topic partition) become
-    filters that reach the parquet scan.
+    batch or a copy that arrives in a later batch stores nothing twice. Of the stored table, only
+    the batch's range of positions is read; the range is one filter, which reaches the parquet
+    scan, however many topic partitions there are. The join does the exact matching.
     """
     key = [*groups, position]
-    # Two actions read the batch (the ranges, then the append): keep it for the write only.
+    # Two actions read the batch (the range, then the append): keep it for the write only.
     fresh = rows.distinct().persist()
     try:
         if store.exists(table):
-            spans = fresh.groupBy(*groups).agg(F.min(position).alias("_lo"), F.max(position).alias("_hi")).collect()
-            if not spans:
+            low, high = fresh.agg(F.min(position), F.max(position)).first()
+            if low is None:
                 return
-            conditions = []
-            for span in spans:
-                same = [F.col(g) == F.lit(span[g]) for g in groups]
-                conditions.append(reduce(lambda a, b: a & b, same, F.col(position).between(span["_lo"], span["_hi"])))
-            stored = store.read(table).where(reduce(lambda a, b: a | b, conditions)).select(*key)
+            stored = store.read(table).where(F.col(position).between(low, high)).select(*key)
             store.append(fresh.join(stored, key, "left_anti"), table, schema)
         else:
             store.append(fresh, table, schema)

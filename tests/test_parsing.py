@@ -4,6 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
+from callscope.functions import numbers
+from callscope.functions.measures import charge_rejection
 from callscope.plans import calls, charges, churn, records
 from tests.feeds import feed
 
@@ -150,3 +152,16 @@ def test_column_helpers(spark):
     assert [(r["customer_id"], r["src_offset"]) for r in ordered] == [(1, 1), (2, 3), (3, 5)]
     numbers = spark.createDataFrame([(10,), (None,), (-2147483648,)], "c int")
     assert [r["remaining_calls"] for r in with_remaining(numbers, "c").collect()] == [990, None, None]
+
+
+def test_a_line_separator_after_a_number_makes_it_malformed(spark):
+    # Made up for the test: characters that a pattern's end anchor may skip.
+    texts = spark.createDataFrame([(f"12{end}",) for end in ("\u0085", "\u2028", "")], "t string")
+    rows = texts.select(numbers.lenient_int("t"), numbers.lenient_double("t"), charge_rejection(F.encode("t", "utf-8"))).collect()
+    assert [tuple(r) for r in rows] == [(None, None, "malformed"), (None, None, "malformed"), (12, 12.0, None)]
+
+
+def test_payloads_that_decode_alike_are_one_spelling(spark):
+    values = spark.createDataFrame([(bytearray(b"\xff"),), (bytearray(b"\xfe"),), (bytearray(b"True"),)], "value binary")
+    rows = churn.churn_payload_spellings(values).collect()
+    assert sorted(r.records for r in rows) == [1, 2]

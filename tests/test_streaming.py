@@ -122,6 +122,16 @@ def test_append_skips_stored_records_on_replay(spark, scratch):
     assert [r[1] for r in stored] == [0, 1, 2, 3]
 
 
+def test_append_replays_thousands_of_partitions(spark, scratch):
+    store = _store(spark, scratch)
+    rows = spark.range(5000).selectExpr(
+        "cast(id AS int) AS src_partition", "id * 7 AS src_offset", "1 AS total_day_calls", "999 AS remaining_calls"
+    ).select(*REMAINING_CALLS_SCHEMA.fieldNames())
+    jobs.append_new_records(store, "remaining_calls", rows)
+    jobs.append_new_records(store, "remaining_calls", rows)
+    assert store.read("remaining_calls").count() == 5000
+
+
 def test_upsert_keeps_newest(spark, scratch):
     store = _store(spark, scratch)
     keys = ["S1", "S2", "S1"]
