@@ -1,20 +1,20 @@
 """Byte-pair encoding by a table of distinct words, and decoding by a table of pieces.
 
-The tokenizer splits text into words and encodes each on its own. So every distinct word of the
-corpus is encoded once, and its ids are joined back to all its places. Decoding looks up the piece
-of each id.
+The tokenizer never joins characters across white space. So every distinct word between white
+space is encoded once for the whole corpus, and its ids are joined back to all its places. Decoding
+looks up the piece of each id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,44 +23,51 @@ from callscope.llm.word_table import join_back, word_values
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+_NO_SPACE = re.compile(r"(?:\S|[\x1c-\x1f])+")
+
 
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that lower-cases text and drops white space.
 
-    ``definition`` is the text of its file. Splitting follows the file's own pattern and special
-    tokens; single words are encoded by the library.
+    ``definition`` is the text of its file.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         spec = json.loads(definition)
-        split, to_bytes = spec["pre_tokenizer"]["pretokenizers"]
         steps = [step["type"] for step in spec["normalizer"]["normalizers"]]
-        if steps != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split" or spec["decoder"] is not None:
+        if steps != ["NFC", "Replace", "Lowercase"] or spec["decoder"] is not None:
             raise ValueError("not a lower-casing word tokenizer")
-        self._pattern = regex.compile(split["pattern"]["Regex"])
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._any_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
-        self.pieces = {i: piece for piece, i in spec["model"]["vocab"].items()} | {i: t for t, i in self._special.items()}
-        # Words are normalised before they are split, so the library must not do it again.
-        spec |= {"normalizer": None, "pre_tokenizer": to_bytes, "added_tokens": []}
-        self._words = Tokenizer.from_str(json.dumps(spec))
+        self._any_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
+        self._pieces = {i: piece for piece, i in spec["model"]["vocab"].items()} | {i: t for t, i in self._special.items()}
+        # Text is normalised before it is split, so the library must not do it again.
+        self._words = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "added_tokens": []}))
 
     def split(self, text: str) -> list[str]:
-        """The words of a text in order, with special tokens as they are."""
+        """The parts of a text between white space, in order. Special tokens come apart, each after a space."""
         if self._any_special is None or self._any_special.search(text) is None:
             return self._split_plain(text)
         parts = self._any_special.split(text)
-        return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._split_plain(part))]
+        return [w for k, part in enumerate(parts) for w in ([" " + part] if k % 2 else self._split_plain(part))]
 
     def _split_plain(self, text: str) -> list[str]:
         # Each character is lower-cased by itself: a sigma has one form, also at the end of a word.
-        return self._pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # The information separators count as white space for Python but not for the tokenizer.
+        return _NO_SPACE.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        coded = [e.ids for e in self._words.encode_batch(words, add_special_tokens=False)]
-        return [[self._special[w]] if w in self._special else ids for w, ids in zip(words, coded)]
+        """The ids of each word that ``split`` gave."""
+        # The library's results are large, so only the ids of a few thousand words are kept at a time.
+        parts = (words[at : at + 2000] for at in range(0, len(words), 2000))
+        coded = [e.ids for part in parts for e in self._words.encode_batch(part, add_special_tokens=False)]
+        return [[self._special[w[1:]]] if w[0] == " " else ids for w, ids in zip(words, coded)]
+
+    def decode(self, ids: list[int]) -> str:
+        """The pieces of the ids with a space between each two, which is how the library decodes them."""
+        return " ".join(map(self._pieces.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -69,11 +76,11 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id and ids, an array of token ids.
+def encode_and_decode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: doc_id, its token ids, and the text that they decode to.
 
-    ``definition`` is the text of a tokenizer file. Null and empty texts have no ids. Rows that
-    repeat an identifier are encoded each.
+    ``definition`` is the text of a tokenizer file. Null and empty texts have no ids and decode to an
+    empty text. Rows that repeat an identifier are encoded each.
     """
     rows = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -81,33 +88,34 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     def split(text: str) -> list[str]:
         return _tokenizer(shared.value).split(text)
 
-    def ids_of(words: list[str], counts: np.ndarray) -> list[str]:
-        return [" ".join(map(str, ids)) for ids in _tokenizer(shared.value).encode_words(words)]
+    def ids_of(words: list[bytes], counts: np.ndarray) -> list[str]:
+        coded = _tokenizer(shared.value).encode_words([w.decode("utf-8", "surrogatepass") for w in words])
+        return [" ".join(map(str, ids)) for ids in coded]
 
     def finish(documents: pd.DataFrame, places: list[np.ndarray], values: list[str]) -> pd.DataFrame:
-        lengths = np.fromiter((len(v) and v.count(" ") + 1 for v in values), np.int64, len(values))
-        flat = np.array(" ".join(values).split(), np.int32)
+        lengths = np.fromiter((v.count(" ") + 1 for v in values), np.int64, len(values))
+        flat = np.fromstring(" ".join(values), np.int32, sep=" ")
         starts = np.cumsum(lengths) - lengths
+        decode_word = _tokenizer(shared.value).decode
+        decoded = [decode_word(ids.tolist()) for ids in np.split(flat, starts[1:])]
 
         def ids_at(at: np.ndarray) -> np.ndarray:
             n = lengths[at]
             return flat[np.repeat(starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
-        return documents.assign(ids=[ids_at(at) for at in places])
+        return documents.assign(
+            ids=[ids_at(at) for at in places], decoded=[" ".join(map(decoded.__getitem__, at.tolist())) for at in places]
+        )
 
-    return join_back(rows, split, word_values(rows, split, ids_of), finish, "doc_id bigint, ids array<int>")
+    return join_back(rows, split, word_values(rows, split, ids_of), finish, "doc_id bigint, ids array<int>, decoded string")
 
 
 def decode(ids: Column, definition: str, spark: SparkSession) -> Column:
-    """The text of an array of ids: their pieces, with a space between each two, as the library decodes.
-
-    The table of pieces is the vocabulary, whose size the tokenizer fixes. A null array gives null.
-    """
+    """The text of stored arrays of ids. A null array gives null."""
     shared = spark.sparkContext.broadcast(definition)
 
     def join_pieces(rows: pd.Series) -> pd.Series:
-        pieces = _tokenizer(shared.value).pieces
-        return rows.map(lambda row: None if row is None else " ".join(map(pieces.__getitem__, row.tolist())))
+        return rows.map(lambda row: None if row is None else _tokenizer(shared.value).decode(row.tolist()))
 
     return F.pandas_udf(join_pieces, "string")(ids)
 
@@ -118,11 +126,6 @@ def read_definition(folder: str | None = None) -> str:
         return file.read()
 
 
-def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
-    """Every document with its token ids and the text they decode to."""
-    return encode(docs, definition).withColumn("decoded", decode(F.col("ids"), definition, docs.sparkSession))
-
-
 def token_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
     both = encode_and_decode(read_table(spark, data_dir, "documents"), read_definition())

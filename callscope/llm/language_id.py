@@ -22,6 +22,8 @@ FEATURES = 1 << 16
 # Trigrams in a segment, the unit that has one language.
 SEGMENT = 32
 EM_STEPS = 25
+# Texts handled together.
+AT_ONCE = 256
 # Trigrams are not independent; this share of their log-likelihood counts as evidence.
 EVIDENCE = 0.25
 # Log-likelihood that each further language must add, for each doubling of the text's length.
@@ -51,9 +53,9 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            data, _ = _bytes_of(texts)
-            counts = np.bincount(trigram_features(data), minlength=FEATURES)
-            totals[lang] = totals.get(lang, 0) + counts
+            for at in range(0, len(texts), AT_ONCE):
+                data, _ = _bytes_of(texts.iloc[at : at + AT_ONCE])
+                totals[lang] = totals.get(lang, 0) + np.bincount(trigram_features(data), minlength=FEATURES)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pd.DataFrame({"lang": lang, "feature": seen.astype(np.int32), "n": counts[seen]})
@@ -135,8 +137,8 @@ def identify(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
         known = LanguageModel(*shared.value)
         found = [(NO_LANGUAGE, 0.0, {})] * len(texts)
         asked = [i for i, t in enumerate(texts) if t is not None and known.languages]
-        for at in range(0, len(asked), 256):
-            some = asked[at : at + 256]
+        for at in range(0, len(asked), AT_ONCE):
+            some = asked[at : at + AT_ONCE]
             for i, shares in zip(some, known.proportions(texts.iloc[some])):
                 main = int(shares.argmax())
                 every = {known.languages[k]: float(shares[k]) for k in np.flatnonzero(shares)}

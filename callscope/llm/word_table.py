@@ -9,9 +9,9 @@ once, however often it occurs, and no task ever holds the vocabulary of the corp
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -20,28 +20,52 @@ from pyspark.sql import DataFrame
 
 from callscope.llm.inputs import shuffle_width
 
-# Gives the words of a text, in order. No word may contain a line break.
-Split = Callable[[str], list[str]]
+# Gives the words of a text, in order, all as text or all as bytes. No word may contain a line break.
+Split = Callable[[str], list]
 # Gives a value for each of some distinct words and how often each occurs in counted documents.
-Answer = Callable[[list[str], np.ndarray], list[str]]
+Answer = Callable[[list[bytes], np.ndarray], list[str]]
 # Gives the result for the documents of a block: their rows, the places of their words, the values.
 Finish = Callable[[pd.DataFrame, list[np.ndarray], list[str]], pd.DataFrame]
+# Gives further columns for a block of texts, whose types stand beside it.
+Measure = Callable[[pd.Series], dict[str, np.ndarray]]
+
+# Characters of text in a block, but for a longer document. Larger blocks share more words; smaller ones need less memory.
+BLOCK_CHARS = 8_000_000
 
 _BLOCK_FIELDS = "block bigint, checksum bigint, places binary"
 
 
-def _blocks(batches: Iterator[pd.DataFrame], split: Split, buckets: int):
-    """For each block: its number, rows, word places by document, and (bucket, words) in the order of the places."""
-    for number, rows in enumerate(batches):
-        seen: dict[str, int] = defaultdict(count().__next__)
-        places = [np.fromiter(map(seen.__getitem__, split(text)), np.int32) for text in rows["text"]]
-        parts: list[list[str]] = [[] for _ in range(buckets)]
-        for word in seen:
-            parts[zlib.crc32(word.encode("utf-8", "surrogatepass")) % buckets].append(word)
-        order = np.empty(len(seen), np.int32)
-        order[np.fromiter((seen[w] for part in parts for w in part), np.int32, len(seen))] = np.arange(len(seen))
-        block = TaskContext.get().partitionId() << 24 | number
-        yield block, rows, [order[p] for p in places], [(k, part) for k, part in enumerate(parts) if part]
+def _in_buckets(words: Iterable, buckets: int) -> tuple[list[tuple[int, list[bytes]]], np.ndarray]:
+    """Distinct words dealt to buckets by checksum, and the place of each in the order of the buckets."""
+    encoded = [w if isinstance(w, bytes) else w.encode("utf-8", "surrogatepass") for w in words]
+    bucket = np.fromiter(map(zlib.crc32, encoded), np.int64, len(encoded)) % buckets
+    by_bucket = np.argsort(bucket, kind="stable")
+    places = np.empty(len(encoded), np.int32)
+    places[by_bucket] = np.arange(len(encoded))
+    listed = list(map(encoded.__getitem__, by_bucket.tolist()))
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
+    return [(k, listed[a:b]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b], places
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The documents of a partition in blocks, each with a number of its own."""
+    for number, rows in enumerate(_cut(batches)):
+        yield TaskContext.get().partitionId() << 24 | number, rows
+
+
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of rows with about BLOCK_CHARS characters, whatever the size of the batches."""
+    held, size = [], 0
+    for batch in batches:
+        part = batch["text"].str.len().cumsum().to_numpy() // BLOCK_CHARS
+        for _, rows in batch.groupby(part, sort=True):
+            held.append(rows)
+            size += int(rows["text"].str.len().sum())
+            if size >= 0.8 * BLOCK_CHARS:
+                yield pd.concat(held, ignore_index=True)
+                held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -53,15 +77,18 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
 
 
-def _checksum(words: list[tuple[int, list[str]]]) -> int:
+def _checksum(words: list[tuple[int, list[bytes]]]) -> int:
     value = 0
     for _, part in words:
-        value = zlib.crc32("\n".join(part).encode("utf-8", "surrogatepass"), value)
+        value = zlib.crc32(b"\n".join(part), value)
     return value
 
 
 def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | None = None) -> DataFrame:
-    """The values of each block's distinct words: block, bucket, checksum, size, values.
+    """The values of each block's distinct words, in rows of block, bucket, checksum and values.
+
+    Each row also has the number of counted words of its bucket (``n_counted``) and of different ones
+    among them (``n_different``).
 
     ``docs`` has a ``text`` column without nulls. ``answer`` is called with all words of a bucket
     together, each word once in the whole corpus. The counts it gets are those of the documents
@@ -70,53 +97,67 @@ def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | No
     buckets = 2 * shuffle_width(docs.sparkSession)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows, places, words in _blocks(batches, split, buckets):
-            n_words = sum(len(part) for _, part in words)
-            counts = np.zeros(n_words, np.int64)
+        for block, rows in _blocks(batches):
+            words, places = _in_buckets(seen := dict.fromkeys(chain.from_iterable(map(split, rows["text"]))), buckets)
+            counts = np.zeros(len(seen), np.int64)
             if counted:
-                for at in np.flatnonzero(rows[counted].to_numpy(bool)):
-                    np.add.at(counts, places[at], 1)
-            cuts = np.cumsum([len(part) for _, part in words])[:-1]
+                tally = Counter(chain.from_iterable(map(split, rows["text"][rows[counted]])))
+                counts[places] = np.fromiter(map(tally.__getitem__, seen), np.int64, len(seen))
+            ends = np.cumsum([len(part) for _, part in words])
             yield pd.DataFrame({
                 "block": block, "checksum": _checksum(words), "bucket": [k for k, _ in words],
-                "words": ["\n".join(part) for _, part in words],
-                "counts": [_pack(c) if counted else b"" for c in np.split(counts, cuts)] if words else [],
+                "words": [zlib.compress(b"\n".join(part), 1) for _, part in words],
+                "counts": [_pack(c) if counted else b"" for c in np.split(counts, ends)[: len(words)]],
             })
 
     def reply(asked: pd.DataFrame) -> pd.DataFrame:
-        lists = [text.split("\n") for text in asked["words"]]
-        place: dict[str, int] = defaultdict(count().__next__)
+        lists = [zlib.decompress(data).split(b"\n") for data in asked["words"]]
+        place: dict[bytes, int] = defaultdict(count().__next__)
         places = [np.fromiter(map(place.__getitem__, words), np.int64, len(words)) for words in lists]
         counts = np.zeros(len(place), np.int64)
         if counted:
             for at, data in zip(places, asked["counts"]):
                 counts[at] += _unpack(data)
         values = np.array(answer(list(place), counts), dtype=object)
-        return asked[["block", "bucket", "checksum"]].assign(values=["\n".join(values[at]) for at in places])
+        return asked[["block", "bucket", "checksum"]].assign(
+            values=[zlib.compress("\n".join(values[at]).encode(), 1) for at in places], n_counted=counts.sum(), n_different=np.count_nonzero(counts)
+        )
 
-    asked = docs.mapInPandas(ask, "block bigint, bucket int, checksum bigint, words string, counts binary")
-    return asked.groupBy("bucket").applyInPandas(reply, "block bigint, bucket int, checksum bigint, values string")
+    asked = docs.mapInPandas(ask, "block bigint, bucket int, checksum bigint, words binary, counts binary")
+    return asked.groupBy("bucket").applyInPandas(
+        reply, "block bigint, bucket int, checksum bigint, values binary, n_counted bigint, n_different bigint"
+    )
 
 
-def join_back(docs: DataFrame, split: Split, values: DataFrame, finish: Finish, fields: str) -> DataFrame:
+def join_back(
+    docs: DataFrame, split: Split, values: DataFrame, finish: Finish, fields: str, measure: tuple[Measure, str] | None = None
+) -> DataFrame:
     """What ``finish`` makes of each block of documents and the values of its words.
 
+    ``finish`` gets all columns but the text, and those that ``measure`` took from the text.
+
     ``docs`` must be the DataFrame that ``word_values`` read, and must give the same rows in the same
     order when it is read again, as a scan of files does. A block that changed raises an error.
     """
     buckets = 2 * shuffle_width(docs.sparkSession)
     carried = [c for c in docs.columns if c != "text"]
+    taken, taken_fields = measure or (lambda texts: {}, "")
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows, places, words in _blocks(batches, split, buckets):
-            yield rows[carried].assign(block=block, checksum=_checksum(words), places=[_pack(p) for p in places])
+        for block, rows in _blocks(batches):
+            seen: dict = defaultdict(count().__next__)
+            found = [np.fromiter(map(seen.__getitem__, split(text)), np.int32) for text in rows["text"]]
+            words, places = _in_buckets(seen, buckets)
+            yield rows[carried].assign(
+                **taken(rows["text"]), block=block, checksum=_checksum(words), places=[_pack(places[at]) for at in found]
+            )
 
     def put_together(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or set(found["checksum"]) - set(rows["checksum"]):
             raise RuntimeError("the documents changed between two reads: write them to a table first")
-        listed = [v for text in found.sort_values("bucket")["values"] for v in text.split("\n")]
-        return finish(rows[carried], [_unpack(p) for p in rows["places"]], listed)
+        listed = [v for data in found.sort_values("bucket")["values"] for v in zlib.decompress(data).decode().split("\n")]
+        return finish(rows.drop(columns=["block", "checksum", "places"]), [_unpack(p) for p in rows["places"]], listed)
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    located = docs.mapInPandas(locate, f"{kept}, {_BLOCK_FIELDS}")
+    located = docs.mapInPandas(locate, ", ".join(filter(None, [kept, taken_fields, _BLOCK_FIELDS])))
     return located.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(put_together, fields)
