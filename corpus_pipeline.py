@@ -7,6 +7,8 @@ more than the stage at hand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.llm.bpe import encode_and_decode, read_definition
@@ -17,6 +19,8 @@ from callscope.llm.language_id import keep_identified
 from callscope.llm.near_dedup import drop_near_duplicates
 from callscope.workspace import run_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a main language go."""
@@ -43,12 +47,22 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encode_and_decode(docs, read_definition())
 
 
+def in_short_batches(stage: Stage) -> Stage:
+    """The stage with a thousand rows in each batch that Python workers get, since documents are long."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", language),
+    ("language", in_short_batches(language)),
     ("exact_dedup", exact_dedup),
-    ("near_dedup", near_dedup),
-    ("benchmark_decontamination", decontamination),
-    ("tokens", tokens),
+    ("near_dedup", in_short_batches(near_dedup)),
+    ("benchmark_decontamination", in_short_batches(decontamination)),
+    ("tokens", in_short_batches(tokens)),
 ]
 
 
