@@ -30,7 +30,7 @@ BANDS, BAND_ROWS = 20, 4
 # All pairs of a bucket are compared up to this size.
 SMALL_BUCKET = 16
 # Bytes of text handled at a time, unless a single text is longer.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 _M1, _M2, _M3 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 
