@@ -1,17 +1,18 @@
 """Web archives packed as ZIP files, written and read by Spark.
 
-Each partition becomes one ZIP file with two stored members: ``archive/pages.warc`` holds the WARC
-records and ``indexes/pages.cdx`` their places. A reader takes the central directory from the end of
+Each partition becomes one ZIP file with two stored members: ``archive/pages.warc.gz`` holds the WARC
+records, each a gzip member of its own, and ``indexes/pages.cdx`` their places. A reader takes the central directory from the end of
 the file, finds the members, and reads single records by their range. Nothing is extracted.
 
 Files go through Spark's text writer, so they reach any store that Spark writes to, and a task that
 runs again leaves no half-written file. That writer ends each row with a line feed. Here every line
-feed belongs to the format: it closes a record or an index line, or fills a field made for it.
+feed belongs to the format: it closes an index line or fills a field of a header made for it.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import struct
 import zlib
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from callscope.llm.inputs import read_table
 from callscope.workspace import run_folder
 
-RECORDS, INDEX = "archive/pages.warc", "indexes/pages.cdx"
+RECORDS, INDEX = "archive/pages.warc.gz", "indexes/pages.cdx"
 # Records that a task holds at a time, beside the batch that Spark hands it.
 AT_ONCE = 256
 WARC_DATE = "1970-01-01T00:00:00Z"
@@ -35,6 +36,8 @@ RECORD_FIELDS = "page_id bigint, url string, record_type string, payload binary,
 _LOCAL, _CENTRAL, _END = b"PK\3\4", b"PK\1\2", b"PK\5\6"
 _DESCRIPTOR, _END64, _LOCATOR64 = b"PK\7\x08", b"PK\6\6", b"PK\6\7"
 _MAX32 = 0xFFFFFFFF
+# A gzip header with an extra field of one byte, a line feed, which is its last byte.
+_GZIP_HEAD = struct.pack("<4BI2BH2sHc", 0x1F, 0x8B, 8, 4, 0, 0, 255, 5, b"LF", 1, b"\n")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -72,15 +75,23 @@ def read_record(data: bytes) -> tuple:
     return page_id, fields.get("WARC-Target-URI"), "response", payload, size, digest, None
 
 
+def compressed(record: bytes) -> bytes:
+    """The record as a gzip member that starts with _GZIP_HEAD."""
+    deflate = zlib.compressobj(wbits=-15)
+    return _GZIP_HEAD + deflate.compress(record) + deflate.flush() + struct.pack("<2I", zlib.crc32(record), len(record) & _MAX32)
+
+
 class ZipLines:
     """Writes stored members as lines; each line ends with a line feed that is not part of the return value."""
 
     def __init__(self):
-        self.offset, self._members = 0, []
+        self.offset, self._members, self._begun = 0, [], b""
 
-    def _line(self, data: bytes) -> bytes:
-        self.offset += len(data) + 1
-        return data
+    def _line(self, data: bytes, rest: bytes = b"") -> bytes:
+        """What was begun and ``data``, then a line feed; ``rest`` begins the next line."""
+        self.offset += len(data) + 1 + len(rest)
+        line, self._begun = self._begun + data, rest
+        return line
 
     def open(self, name: str) -> bytes:
         self._members.append([name.encode(), self.offset, 0, 0])
@@ -88,11 +99,12 @@ class ZipLines:
         head = struct.pack("<4s5H3I2H", _LOCAL, 45, 8, 0, 0, 33, 0, 0, 0, len(name), 5)
         return self._line(head + name.encode() + struct.pack("<2H", 0x4C46, 1))
 
-    def write(self, data: bytes) -> bytes:
-        """One piece of the open member; ``data`` must end with a line feed."""
+    def write(self, data: bytes, feed: int = -1) -> bytes:
+        """One piece of the open member; ``data`` must have a line feed at ``feed``, by default its end."""
         member = self._members[-1]
         member[2], member[3] = zlib.crc32(data, member[2]), member[3] + len(data)
-        return self._line(data[:-1])
+        feed %= len(data)
+        return self._line(data[:feed], data[feed + 1 :])
 
     def close_member(self) -> bytes:
         _, _, crc, size = self._members[-1]
@@ -158,10 +170,10 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in (batch.iloc[k : k + AT_ONCE] for batch in batches for k in range(0, len(batch), AT_ONCE)):
         lines = [] if file.offset else [file.open(RECORDS)]
         for page_id, url, payload, first_id in rows.itertuples(index=False):
-            record = warc_record(page_id, url, payload, first_id)
+            record = compressed(warc_record(page_id, url, payload, first_id))
             index.append(b"%d %d %d\n" % (page_id, at, len(record)))
             at += len(record)
-            lines.append(file.write(record))
+            lines.append(file.write(record, len(_GZIP_HEAD) - 1))
         yield pd.DataFrame({"line": lines})
     if file.offset:
         yield pd.DataFrame({"line": [file.close_member(), file.open(INDEX), *map(file.write, index), file.close_member(), file.close()]})
@@ -193,7 +205,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 file = ZipReader(lambda start, length: content[start : start + length], len(content))
                 places = [line.split(b" ") for line in file.read(INDEX).splitlines()]
                 for at in range(0, len(places), AT_ONCE):
-                    records = [read_record(file.read(RECORDS, int(a), int(n))) for _, a, n in places[at : at + AT_ONCE]]
+                    records = [read_record(gzip.decompress(file.read(RECORDS, int(a), int(n)))) for _, a, n in places[at : at + AT_ONCE]]
                     frame = pd.DataFrame(records, columns=[f.split()[0] for f in RECORD_FIELDS.split(", ")])
                     yield frame.astype({"refers_to": "Int64"})
 

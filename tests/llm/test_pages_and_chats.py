@@ -1,5 +1,6 @@
 """Archives read back as written, and chat repair against every possible repair."""
 
+import gzip
 import io
 import zipfile
 from itertools import product
@@ -22,7 +23,10 @@ def test_archives_round_trip(spark, scratch):
         assert rows[page_id].payload_bytes == len(data) and rows[page_id].payload_digest == archives.payload_digest(data)
         assert rows[page_id].record_type == "revisit" or bytes(rows[page_id].payload) == data
     contents = [bytes(r.content) for r in spark.read.format("binaryFile").load(f"{scratch}/out").where("length > 0").collect()]
-    assert all(zipfile.ZipFile(io.BytesIO(c)).testzip() is None for c in contents)
+    files = [zipfile.ZipFile(io.BytesIO(c)) for c in contents]
+    assert all(file.testzip() is None for file in files)
+    # Other readers can take the compressed records one after another.
+    assert sum(gzip.decompress(file.read(archives.RECORDS)).count(b"WARC-Record-ID") for file in files) == len(pages)
 
 
 def test_reader_takes_archives_of_other_writers():
