@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.inputs import id_and_text, read_table
-from callscope.llm.word_table import join_back, word_values
+from callscope.llm.word_table import BLOCK_CHARS, join_back, word_values
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -76,11 +76,14 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def encode_and_decode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
+) -> DataFrame:
     """One row per document: doc_id, its token ids, and the text that they decode to.
 
     ``definition`` is the text of a tokenizer file. Null and empty texts have no ids and decode to an
-    empty text. Rows that repeat an identifier are encoded each.
+    empty text. Rows that repeat an identifier are encoded each. Smaller blocks (``block_chars``) need less
+    memory and shuffle more.
     """
     rows = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -107,7 +110,8 @@ def encode_and_decode(docs: DataFrame, definition: str, id_col: str = "doc_id",
             ids=[ids_at(at) for at in places], decoded=[" ".join(map(decoded.__getitem__, at.tolist())) for at in places]
         )
 
-    return join_back(rows, split, word_values(rows, split, ids_of), finish, "doc_id bigint, ids array<int>, decoded string")
+    values = word_values(rows, split, ids_of, block_chars=block_chars)
+    return join_back(rows, split, values, finish, "doc_id bigint, ids array<int>, decoded string", block_chars=block_chars)
 
 
 def decode(ids: Column, definition: str, spark: SparkSession) -> Column:

@@ -47,21 +47,21 @@ def _in_buckets(words: Iterable, buckets: int) -> tuple[list[tuple[int, list[byt
     return [(k, listed[a:b]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b], places
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+def _blocks(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[tuple[int, pd.DataFrame]]:
     """The documents of a partition in blocks, each with a number of its own."""
-    for number, rows in enumerate(_cut(batches)):
+    for number, rows in enumerate(_cut(batches, chars)):
         yield TaskContext.get().partitionId() << 24 | number, rows
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of rows with about BLOCK_CHARS characters, whatever the size of the batches."""
+def _cut(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[pd.DataFrame]:
+    """Runs of rows with about ``chars`` characters, whatever the size of the batches."""
     held, size = [], 0
     for batch in batches:
-        part = batch["text"].str.len().cumsum().to_numpy() // BLOCK_CHARS
+        part = batch["text"].str.len().cumsum().to_numpy() // chars
         for _, rows in batch.groupby(part, sort=True):
             held.append(rows)
             size += int(rows["text"].str.len().sum())
-            if size >= 0.8 * BLOCK_CHARS:
+            if size >= 0.8 * chars:
                 yield pd.concat(held, ignore_index=True)
                 held, size = [], 0
     if held:
@@ -84,7 +84,7 @@ def _checksum(words: list[tuple[int, list[bytes]]]) -> int:
     return value
 
 
-def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | None = None) -> DataFrame:
+def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The values of each block's distinct words, in rows of block, bucket, checksum and values.
 
     Each row also has the number of counted words of its bucket (``n_counted``) and of different ones
@@ -97,7 +97,7 @@ def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | No
     buckets = 2 * shuffle_width(docs.sparkSession)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows in _blocks(batches):
+        for block, rows in _blocks(batches, block_chars):
             words, places = _in_buckets(seen := dict.fromkeys(chain.from_iterable(map(split, rows["text"]))), buckets)
             counts = np.zeros(len(seen), np.int64)
             if counted:
@@ -130,13 +130,14 @@ def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | No
 
 
 def join_back(
-    docs: DataFrame, split: Split, values: DataFrame, finish: Finish, fields: str, measure: tuple[Measure, str] | None = None
+    docs: DataFrame, split: Split, values: DataFrame, finish: Finish, fields: str, measure: tuple[Measure, str] | None = None,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """What ``finish`` makes of each block of documents and the values of its words.
 
     ``finish`` gets all columns but the text, and those that ``measure`` took from the text.
 
-    ``docs`` must be the DataFrame that ``word_values`` read, and must give the same rows in the same
+    ``docs`` and ``block_chars`` must be those that ``word_values`` got, and ``docs`` must give the same rows in the same
     order when it is read again, as a scan of files does. A block that changed raises an error.
     """
     buckets = 2 * shuffle_width(docs.sparkSession)
@@ -144,7 +145,7 @@ def join_back(
     taken, taken_fields = measure or (lambda texts: {}, "")
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows in _blocks(batches):
+        for block, rows in _blocks(batches, block_chars):
             seen: dict = defaultdict(count().__next__)
             found = [np.fromiter(map(seen.__getitem__, split(text)), np.int32) for text in rows["text"]]
             words, places = _in_buckets(seen, buckets)
