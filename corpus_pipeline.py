@@ -19,6 +19,9 @@ from callscope.llm.language_id import keep_identified
 from callscope.llm.near_dedup import drop_near_duplicates
 from callscope.workspace import run_folder
 
+# Executors have done other stages before, whose workers still hold memory, so blocks are smaller than usual.
+TOKEN_BLOCK_CHARS = 3_000_000
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -44,7 +47,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as token ids, with the text that they decode to."""
-    return encode_and_decode(docs, read_definition())
+    return encode_and_decode(docs, read_definition(), block_chars=TOKEN_BLOCK_CHARS)
 
 
 def in_short_batches(stage: Stage) -> Stage:
