@@ -159,6 +159,16 @@ def charge_bands_to_table(
     )
 
 
+def pinned_baseline(store: TableStore, table: str, baseline: DataFrame) -> float:
+    """The mean kept in ``table``; if there is none yet, that of ``baseline``, which is then kept."""
+    store.create(table, BASELINE_SCHEMA)
+    if store.read(table).isEmpty():
+        value = baseline_value(baseline)
+        store.replace(baseline.sparkSession.createDataFrame([(value,)], BASELINE_SCHEMA), table, BASELINE_SCHEMA)
+        return value
+    return baseline_value(store.read(table))
+
+
 def charge_shares_to_table(
     feed: DataFrame, baseline: DataFrame, store: TableStore, checkpoint_root: str, table: str = "percentage_data",
     name: str = "charge_shares_vs_stored_mean", on_error: str = RAISE,
@@ -166,10 +176,10 @@ def charge_shares_to_table(
 ) -> StreamingQuery:
     """Running counts and shares around the stored mean, read and checked once at start.
 
-    The value is pinned for the run: a different baseline needs a new query name, since counts
-    already in the state were made against the old one.
+    The first start keeps the value in a table of its own, and later starts of the query use that one,
+    since counts already in the state were made against it. A new mean needs a new query name.
     """
-    value = baseline_value(baseline)
+    value = pinned_baseline(store, f"{name}_baseline", baseline)
     shares = band_shares(charges(feed), "charge", value)
     return snapshot_to_table(shares, store, table, SHARES_SCHEMA, checkpoint_root, name, on_error, processing_time)
 

@@ -137,13 +137,13 @@ def test_upsert_keeps_newest(spark, scratch):
     keys = ["S1", "S2", "S1"]
     times = [T0 + dt.timedelta(hours=h) for h in (5, 1, 2)]
     first = feed(spark, CALLS_TOPIC, ["50", "60", "70"], keys=keys, times=times)
-    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(first, 4))
+    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(first))
     older = feed(spark, CALLS_TOPIC, ["90", "x"], keys=["S1", "S2"], times=[T0, T0], offsets=[10, 11])
-    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(older, 4))
+    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(older))
     newer = feed(spark, CALLS_TOPIC, ["80", "1200"], keys=["S2", "S3"], times=[T0 + dt.timedelta(hours=9)] * 2,
                  offsets=[12, 13])
-    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(newer, 4))
-    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(newer, 4))
+    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(newer))
+    stateful.upsert_latest(store, "latest", stateful.latest_calls_of(newer))
     rows = stateful.read_latest_calls(store, "latest").collect()
     got = {r["subscriber"]: (r["total_day_calls"], r["remaining_calls"]) for r in rows}
     assert got == {"S1": (50, 950), "S2": (80, 920), "S3": (1200, -200)}
@@ -287,18 +287,18 @@ def test_upsert_batch_exact_inside_and_outside_the_packing_range(spark, scratch)
         store = _store(spark, scratch, f"u{i}")
         times = [T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1)]
         batch = feed(spark, CALLS_TOPIC, ["10", "20", "30"], keys=["A", "A", "A"], times=times, offsets=[1, 2, far])
-        stateful.upsert_batch(store, "latest", batch, 4)
+        stateful.upsert_batch(store, "latest", batch)
         rows = [tuple(r) for r in stateful.read_latest_calls(store, "latest").collect()]
         assert rows == [("A", 30, 970, T0 + dt.timedelta(hours=1))]
 
 
-def test_upsert_keeps_subscribers_of_untouched_buckets(spark, scratch):
+def test_upsert_keeps_subscribers_without_updates(spark, scratch):
     store = _store(spark, scratch, "many")
     keys = [f"S{i}" for i in range(20)]
     first = feed(spark, CALLS_TOPIC, ["10"] * 20, keys=keys)
-    stateful.upsert_batch(store, "latest", first, 8)
+    stateful.upsert_batch(store, "latest", first)
     later = feed(spark, CALLS_TOPIC, ["99"], keys=["S0"], times=[T0 + dt.timedelta(days=1)], offsets=[100])
-    stateful.upsert_batch(store, "latest", later, 8)
+    stateful.upsert_batch(store, "latest", later, 1)
     got = {r["subscriber"]: r["total_day_calls"] for r in stateful.read_latest_calls(store, "latest").collect()}
     assert got == {k: (99 if k == "S0" else 10) for k in keys}
 
@@ -327,9 +327,39 @@ def test_streamed_upsert_keeps_untouched_subscribers(spark, scratch):
     landing, store, ck = f"{scratch}/landing", _store(spark, scratch, "streamed"), f"{scratch}/ck"
     keys = [f"S{i}" for i in range(20)]
     _land(feed(spark, CALLS_TOPIC, ["10"] * 20, keys=keys), landing, CALLS_TOPIC)
-    stateful.latest_calls_upsert(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck, buckets=8)
+    stateful.latest_calls_upsert(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck)
     later = feed(spark, CALLS_TOPIC, ["99"], keys=["S0"], times=[T0 + dt.timedelta(days=1)], offsets=[100])
     _land(later, landing, CALLS_TOPIC)
-    stateful.latest_calls_upsert(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck, buckets=8)
+    stateful.latest_calls_upsert(read_feed_stream(spark, landing, CALLS_TOPIC), store, ck)
     got = {r["subscriber"]: r["total_day_calls"] for r in stateful.read_latest_calls(store).collect()}
     assert got == {k: (99 if k == "S0" else 10) for k in keys}
+
+
+def test_upsert_survives_a_crash_while_rows_move(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stateful, "BATCHES_PER_HALF", 2)
+    store = _store(spark, scratch, "moved")
+    want = {}
+    for batch_id in range(7):
+        keys = ["S0", f"S{batch_id}", "old"]
+        times = [T0 + dt.timedelta(hours=batch_id)] * 2 + [T0 - dt.timedelta(hours=batch_id)]
+        batch = feed(spark, CALLS_TOPIC, [str(batch_id)] * 3, keys=keys, times=times, offsets=[3 * batch_id + k for k in range(3)])
+        want |= {"S0": batch_id, f"S{batch_id}": batch_id, "old": 0}
+        if batch_id in (2, 4):
+            # The crash comes after the rows were copied and before the old half is emptied.
+            with monkeypatch.context() as crash, pytest.raises(OSError):
+                crash.setattr(store, "replace", lambda *args: (_ for _ in ()).throw(OSError("made up for the test")))
+                stateful.upsert_batch(store, "latest", batch, batch_id)
+        stateful.upsert_batch(store, "latest", batch, batch_id)
+        rows = stateful.read_latest_calls(store, "latest").collect()
+        assert len(rows) == len(want) and {r["subscriber"]: r["total_day_calls"] for r in rows} == want
+    assert store.read("latest_0").count() == 0 or store.read("latest_1").count() == 0
+
+
+def test_shares_keep_their_mean_across_restarts(spark, scratch):
+    landing, store = f"{scratch}/landing", _store(spark, scratch, "pinned")
+    for start, mean in ((0, 20.0), (3, 1000.0)):
+        _land(feed(spark, "chargedata", ["10", "20", "30"], offsets=[start, start + 1, start + 2]), landing, "chargedata")
+        baseline = spark.createDataFrame([(mean,)], "avg_value double")
+        jobs.charge_shares_to_table(read_feed_stream(spark, landing, "chargedata"), baseline, store, f"{scratch}/ck")
+    row = store.read("percentage_data").first()
+    assert (row["above_count"], row["below_count"], row["within_count"]) == (2, 2, 2)
