@@ -14,8 +14,13 @@ USABLE = "usable"
 QUARANTINED = "quarantined"
 
 
-def split_usable(classified: DataFrame, out_dir: str, reason: str = "reason") -> None:
-    """Write ``classified`` under ``out_dir``, partitioned by status; NULL ``reason`` is usable."""
+def split_usable(classified: DataFrame, out_dir: str, reason: str = "reason", payload: str = "payload") -> None:
+    """Write ``classified`` under ``out_dir``, partitioned by status; NULL ``reason`` is usable.
+
+    Only quarantined rows keep their ``payload``: nothing reads it again for the others.
+    """
+    if payload in classified.columns:
+        classified = classified.withColumn(payload, F.when(F.col(reason).isNotNull(), F.col(payload)))
     status = F.when(F.col(reason).isNull(), F.lit(USABLE)).otherwise(F.lit(QUARANTINED))
     classified.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out_dir)
 

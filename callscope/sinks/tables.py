@@ -126,8 +126,17 @@ class JdbcTables:
         rows = conform(df, schema) if schema is not None else df
         rows.write.jdbc(self.url, _checked(name), mode="append", properties=self.properties)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, _checked(name), properties=self.properties)
+    def read(self, name: str, split_by: str | None = None, low: int = 0, high: int = 0, parts: int = 1) -> DataFrame:
+        """The whole table, by one task, or by ``parts`` tasks that share the values of ``split_by``.
+
+        ``low`` and ``high`` only set where the parts are cut; rows outside them are read too.
+        """
+        if split_by is None:
+            return self.spark.read.jdbc(self.url, _checked(name), properties=self.properties)
+        return self.spark.read.jdbc(
+            self.url, _checked(name), column=_checked(split_by), lowerBound=low, upperBound=high,
+            numPartitions=parts, properties=self.properties,
+        )
 
     def create(self, name: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         """Create the table with ``schema`` if it does not exist; partitioning is left to the database."""

@@ -124,3 +124,16 @@ def test_partition_replace_leaves_other_partitions(spark, scratch):
     store.replace_partitions(spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], schema), "t", schema, ["bucket"])
     store.replace_partitions(spark.createDataFrame([("c", 3, 1)], schema), "t", schema, ["bucket"])
     assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1, 0), ("c", 3, 1)]
+
+
+def test_database_reads_can_be_split():
+    from unittest.mock import MagicMock
+
+    from callscope.sinks.tables import JdbcTables
+
+    # A stand-in for the session: only the options that reach Spark's reader are checked.
+    session = MagicMock()
+    JdbcTables(session, "jdbc:made-up", {"user": "u"}).read("calls", "src_offset", 0, 900, 9)
+    session.read.jdbc.assert_called_once_with(
+        "jdbc:made-up", "calls", column="src_offset", lowerBound=0, upperBound=900, numPartitions=9, properties={"user": "u"}
+    )
