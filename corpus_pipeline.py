@@ -51,10 +51,11 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def in_short_batches(stage: Stage) -> Stage:
-    """The stage with a thousand rows in each batch that Python workers get, since documents are long."""
+    """The stage with at most a thousand rows or 4 MB in each batch that Python workers get, since documents are long."""
 
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
         return stage(spark, docs, sf_dir)
 
     return run_stage
