@@ -7,8 +7,10 @@ below the shingle's weight wins a component of the signature. Two signatures the
 component with a probability that equals the weighted Jaccard similarity of the bags.
 
 Signatures are cut into bands. Documents that agree in a band are candidates, and every candidate
-pair is checked on the full bags. In a large bucket each member is compared with one member drawn
-for that band; similar documents share about eight bands, so they meet through several of them.
+pair is checked on the full bags, unless other links have already put both into one class. In a large
+bucket all members are first compared with the one that shares most bands with others, which is
+the original where a bucket holds edited copies of one text. Members still in different classes are
+then compared in rounds until no pair between classes is left.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair at the threshold misses all bands with a probability of 0.00003.
 BANDS, BAND_ROWS = 20, 4
-# All pairs of a bucket are compared up to this size.
+# All pairs of a bucket are compared at once up to this size.
 SMALL_BUCKET = 16
+# Each round compares so many times more members of a large bucket with the others as the one before.
+ROUND_GROWTH = 8
 # Bytes of text handled at a time, unless a single text is longer.
 CHUNK = 1 << 20
 
@@ -148,6 +152,44 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.loc[common >= SIMILARITY * every, ["a", "b"]]
 
 
+def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are similar."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    with_texts = pairs.join(wanted.withColumnRenamed("doc_id", "a"), "a").join(
+        wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"
+    )
+    return with_texts.mapInPandas(_similar, "a bigint, b bigint")
+
+
+def _join_classes(texts: DataFrame, members: DataFrame, checked: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes (node, component) once every pair of ``members`` (bucket, id) is in one class or compared.
+
+    A pair between classes has a member outside the bucket's largest class. So only those members are
+    drawn, more in each round, and compared with all members of other classes.
+    """
+    draws = ROUND_GROWTH
+    while True:
+        named = members.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
+            "bucket", "id", F.coalesce("component", "id").alias("component")
+        )
+        sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        apart = sizes.groupBy("bucket").agg(
+            F.max(F.struct("n", "component"))["component"].alias("largest"), (F.sum("n") - F.max("n")).alias("outside")
+        )
+        drawn = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("id", "bucket"), "outside") < draws)
+        named = named.join(apart.where("outside > 0"), "bucket").select("bucket", "id", "component", drawn.alias("drawn")).checkpoint()
+        if named.isEmpty():
+            return classes
+        others = named.where("drawn").select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
+        pairs = named.join(others, "bucket").where("component <> other_component")
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        pairs = pairs.join(checked, ["a", "b"], "left_anti").checkpoint()
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(texts, pairs)))
+        members, checked = named.where("NOT drawn").select("bucket", "id"), checked.union(pairs)
+        draws *= ROUND_GROWTH
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its class of near duplicates: doc_id, class_id.
 
@@ -161,21 +203,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = texts.mapInPandas(_sign, "doc_id bigint, bag string, bands array<bigint>").checkpoint()
     bags = signed.where("bag IS NOT NULL AND doc_id IS NOT NULL").groupBy("bag").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     members = bags.select(F.col("first.doc_id").alias("id"), F.explode("first.bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"].alias("drawn"))
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     shared = members.join(buckets.where("n > 1"), "bucket")
     small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("id").alias("ids"))
     small = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
-    large = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("drawn")))
-    large = large.select(F.least("id", "drawn").alias("a"), F.greatest("id", "drawn").alias("b"))
-    pairs = small.union(large).distinct().checkpoint()
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    wanted = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    with_texts = pairs.join(wanted.withColumnRenamed("doc_id", "a"), "a").join(
-        wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"
-    )
-    links = with_texts.mapInPandas(_similar, "a bigint, b bigint")
-    classes = connected_components(links)
+    large = shared.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets"))
+    large = large.select("id", "met", F.explode("buckets").alias("bucket")).checkpoint()
+    central = large.groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("central"))
+    first = large.join(central, "bucket").where("id <> central").select(F.least("id", "central").alias("a"), F.greatest("id", "central").alias("b"))
+    pairs = small.union(first).distinct().checkpoint()
+    classes = _join_classes(texts, large.select("bucket", "id"), pairs, connected_components(_links(texts, pairs)))
 
     firsts = bags.select("bag", F.col("first.doc_id").alias("node")).join(classes, "node", "left")
     firsts = firsts.select("bag", F.coalesce("component", "node").alias("class_id"))

@@ -130,15 +130,43 @@ def test_signatures_estimate_weighted_jaccard():
             assert abs((signatures[i] == signatures[j]).mean() - similarity(bag(texts[i]), bag(texts[j]))) < 0.04
 
 
-def test_near_duplicates_equal_brute_force(spark, odd):
-    docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
+def classes_by_brute_force(docs):
     bags = {r.doc_id: bag(r.text) for r in docs.collect()}
     name = {i: i for i in bags}
     for i, j in combinations(sorted(bags), 2):
         if name[i] != name[j] and similarity(bags[i], bags[j]) >= 0.8:
             low, high = sorted((name[i], name[j]))
             name = {k: low if v == high else v for k, v in name.items()}
-    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == name
+    return name
+
+
+def edited_copies(n, edits):
+    """Copies of a text of 200 words, each with other words in ``edits`` places; made up for the test."""
+    random = np.random.default_rng(edits)
+    for i in range(n):
+        words = [f"w{k}" for k in range(200)]
+        for k in random.choice(200, edits, replace=False):
+            words[k] = f"edit{i}x{k}"
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("edits", [3, 4])
+def test_edited_copies_are_one_class_with_their_original(spark, edits):
+    texts = [*edited_copies(300, edits), *edited_copies(1, 0)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
+def test_edited_copies_without_their_original_equal_brute_force(spark):
+    docs = spark.createDataFrame(list(enumerate(edited_copies(120, 3))), "doc_id bigint, text string")
+    expected = classes_by_brute_force(docs)
+    assert 1 < len(set(expected.values())) < 120
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == expected
+
+
+def test_near_duplicates_equal_brute_force(spark, odd):
+    docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == classes_by_brute_force(docs)
     assert Counter(near_dedup.near_duplicates(odd).collect())[(5, 4)] == 1
     assert near_dedup.near_duplicates(odd.limit(0)).count() == 0
 
