@@ -23,6 +23,8 @@ SHARDS = 24
 BUNDLES_PER_SHARD = 200
 # How far a shard may exceed the mean so that a large group stays whole; still larger ones are cut.
 SLACK = 0.1
+# How far the emptiest shard may stay below the mean before shards are packed again.
+UNEVEN = 0.005
 # Bytes that a document takes beside its text.
 ROW_BYTES = 8
 # Rows numbered by one window when documents get their places within a shard.
@@ -96,7 +98,7 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
     return bins
 
 
-def pack_into(sizes: list[int], shards: int) -> list[int]:
+def _pack_tightest(sizes: list[int], shards: int) -> list[int]:
     """The bins for the smallest capacity, to within 0.01%, at which the items fit into ``shards``."""
     low = max([-(-sum(sizes) // shards), *sizes])
     # Twice the lower bound always suffices: an item that no bin has room for means that all are half full.
@@ -112,6 +114,28 @@ def pack_into(sizes: list[int], shards: int) -> list[int]:
     return best
 
 
+def pack_into(sizes: list[int], shards: int) -> list[int]:
+    """The bin of each item, with ``shards`` bins as equal as the items allow.
+
+    A large item can force a capacity above the mean. Filled up to it, the other bins would leave the
+    last ones empty. The bin of the largest item is then settled, and the others are packed again.
+    """
+    bins, left = [0] * len(sizes), list(range(len(sizes)))
+    for settled in range(shards):
+        if not left:
+            break
+        packed = _pack_tightest([sizes[i] for i in left], shards - settled)
+        loads = [0] * (shards - settled)
+        for i, b in zip(left, packed):
+            bins[i] = settled + b
+            loads[b] += sizes[i]
+        if min(loads) >= (1 - UNEVEN) * sum(loads) / len(loads):
+            break
+        # The largest item opens the first bin.
+        left = [i for i, b in zip(left, packed) if b]
+    return bins
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its shard and its place in the shard, the shards near equal in bytes.
 

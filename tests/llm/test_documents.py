@@ -84,6 +84,20 @@ def test_shards_hold_whole_groups_and_near_equal_bytes(spark, odd):
     assert sharding.shard_documents(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [1.02, 1.05, 1.09])
+def test_a_group_above_the_mean_leaves_no_shard_empty(spark, share):
+    copies = int(share * 9600 / (24 - share))
+    docs = spark.createDataFrame([(i, "copy" if i < copies else f"{i:04}") for i in range(copies + 9600 - 400)], "doc_id bigint, text string")
+    sizes = [r["sum(size)"] for r in sharding.shard_documents(docs).groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 24 and min(sizes) > 0.95 * sum(sizes) / 24
+
+
+def test_large_items_are_spread_over_all_bins():
+    for sizes in ([1050] + [5] * 4590, [1090, 1050, 1020] + [5] * 4168, [800] * 30):
+        loads = np.bincount(sharding.pack_into(sizes, 24), sizes, 24)
+        assert loads.min() >= min(800, 0.99 * sum(sizes) / 24) and loads.max() <= max(1600 * (sizes[0] == 800), 1095)
+
+
 def test_best_fit_decreasing_equals_a_linear_search():
     sizes = np.random.default_rng(1).integers(1, 60, 300).tolist()
     room, expected = [], {}
