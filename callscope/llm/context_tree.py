@@ -3,11 +3,11 @@
 A byte is eight binary choices. For each choice, every context (the last 0 to 4 bytes) keeps a
 Krichevsky-Trofimov estimate from the corpus counts, and the tree weights a context's own estimate
 against those of its longer contexts by how well each would have coded the corpus. The weights make
-the depths one mixture.
+the depths one mixture. A choice that a context never met is left to its shorter contexts.
 
-Spark counts sequences of five bytes over the whole training corpus. From them come the most used
-contexts, a bounded number, and their followers; the weighted probabilities of these are broadcast
-to score all texts. Rarer contexts are covered by their shorter ones.
+The tree is a Spark table that grows with the corpus. Documents are read in blocks, and each block
+gives its distinct sequences of five bytes. One aggregation per depth weighs the contexts, and the
+resulting log-probabilities are joined to the sequences of each block.
 
 Beside this score stands a smoothed unigram score of the words, whose counts are joined to each
 document by the word table.
@@ -23,11 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.inputs import id_and_text, read_table
-from callscope.llm.word_table import join_back, word_values
+from callscope.llm.word_table import BLOCK_CHARS, blocks, join_back, word_values
 
 DEPTH = 4
-# Contexts in the tree; with their probabilities they take about 50 MB.
-MAX_CONTEXTS = 32_000
 # Bytes handled at a time, unless a single text is longer.
 CHUNK = 1 << 22
 
@@ -57,135 +55,106 @@ def _merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
     return found, np.add.reduceat(np.concatenate([n for _, n in parts])[order], first)
 
 
+def _sequences(data: np.ndarray) -> np.ndarray:
+    """The DEPTH + 1 bytes that end at each byte, from the first that has so many, as one number."""
+    codes = np.zeros(len(data) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        codes = codes << 8 | data[k : k + len(codes)]
+    return codes
+
+
 def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of all sequences of DEPTH + 1 bytes in a partition, merged as they come."""
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        for data, _, inside in _framed(batch["text"]):
-            codes = np.zeros(len(data) - DEPTH, np.int64)
-            for k in range(DEPTH + 1):
-                codes = codes << 8 | data[k : k + len(codes)]
-            parts.append(np.unique(codes[inside[DEPTH:]], return_counts=True))
-            if len(parts) == 16:
-                parts = [_merge_counts(parts)]
-    if parts:
+    """The distinct sequences of each block, and how often each occurs in its training texts."""
+    for block, rows in blocks(batches, BLOCK_CHARS):
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for training, texts in rows.groupby("training")["text"]:
+            for data, _, inside in _framed(texts):
+                found, n = np.unique(_sequences(data)[inside[DEPTH:]], return_counts=True)
+                parts.append((found, n * int(training)))
         found, n = _merge_counts(parts)
-        yield pd.DataFrame({"sequence": found, "n": n})
+        yield pd.DataFrame({"block": block, "sequence": found, "n": n})
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series after four steps of the recurrence; exact to about 1e-9 for x of 0.5 or more."""
-    y = x + 4
-    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
+def _number_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block, rows in blocks(batches, BLOCK_CHARS):
+        yield rows.assign(block=block)
 
 
-def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log-probability that the KT estimator gives a sequence with so many zeros and ones."""
-    zeros, ones = zeros.astype(np.float64), ones.astype(np.float64)
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+def _score_block(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """The log10 probability of each text of a block, its end included."""
+    found = found.sort_values("sequence")
+    known, log_probs = found["sequence"].to_numpy(), found["log_prob"].to_numpy()
+    scores = []
+    for data, starts, inside in _framed(rows["text"]):
+        codes = _sequences(data)[inside[DEPTH:]]
+        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        if (known[at] != codes).any():
+            raise RuntimeError("the documents changed between two reads: write them to a table first")
+        logs = np.zeros(len(data))
+        logs[inside] = log_probs[at]
+        scores.append(np.add.reduceat(logs, starts))
+    return pd.DataFrame({"row": rows["row"].to_numpy(), "score": np.concatenate(scores)})
 
 
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at each of the 255 binary choices, from counts of the 256 bytes."""
-    levels = [counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3) for level in range(8)]
-    return np.concatenate([x[:, :, 0] for x in levels], axis=1), np.concatenate([x[:, :, 1] for x in levels], axis=1)
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series after four steps of the recurrence; exact to about 1e-9 for x of 0.5 or more."""
+    y = x + 4
+    series = (y - 0.5) * F.log(y) - y + 0.5 * float(np.log(2 * np.pi)) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
+    return series - F.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-class ContextTree:
-    """Contexts with the log-probabilities of the next byte; context 0 is the empty one.
+def log_probabilities(sequences: DataFrame) -> DataFrame:
+    """The log10 probability of each sequence's last byte after the others: sequence, log_prob.
 
-    ``longer[c, b]`` is the context that extends ``c`` by the byte ``b`` before it; the last row
-    stands for contexts that the tree lacks.
+    ``sequences`` has each sequence once, with its count ``n`` in the training texts, which may be 0.
     """
-
-    def __init__(self, longer: np.ndarray, log_probs: np.ndarray):
-        self.longer, self.log_probs = longer, log_probs
-
-    @classmethod
-    def weigh(cls, depth: np.ndarray, context: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """The tree of the given contexts, which must come with all their suffixes, in order of depth."""
-        number = {key: i for i, key in enumerate(zip(depth.tolist(), context.tolist()))}
-        lacking = len(depth)
-        longer = np.full((lacking + 1, 256), lacking, np.int32)
-        parent = np.zeros(len(depth), np.int64)
-        for i, (d, c) in enumerate(zip(depth.tolist(), context.tolist())):
-            if d:
-                oldest = 8 * (d - 1)
-                parent[i] = number[d - 1, c & ((1 << oldest) - 1)]
-                longer[parent[i], c >> oldest] = i
-        zeros, ones = _choices(counts)
-        own = np.ones(zeros.shape, np.float32)
-        weighted = np.zeros(zeros.shape)
-        below, zeros_below, ones_below = np.zeros(zeros.shape), np.zeros_like(zeros), np.zeros_like(ones)
-        has_longer = np.bincount(parent[depth > 0], minlength=len(depth)) > 0
-        for d in range(int(depth.max()), -1, -1):
-            for at in np.array_split(np.flatnonzero(depth == d), 1 + (depth == d).sum() // 4096):
-                estimate = _log_kt(zeros[at], ones[at])
-                # What no longer context covers is coded by one estimator of its own.
-                # Large sums are rounded, so a rest of nothing can come out below zero.
-                rest = _log_kt(np.maximum(zeros[at] - zeros_below[at], 0), np.maximum(ones[at] - ones_below[at], 0))
-                both = np.logaddexp(estimate, below[at] + rest) - np.log(2)
-                split = has_longer[at, None]
-                weighted[at] = np.where(split, both, estimate)
-                own[at] = np.where(split, np.exp(estimate - np.log(2) - both), 1)
-                if d:
-                    np.add.at(below, parent[at], weighted[at])
-                    np.add.at(zeros_below, parent[at], zeros[at])
-                    np.add.at(ones_below, parent[at], ones[at])
-        del weighted, below, zeros_below, ones_below
-        # From the empty context down: what the shorter contexts have settled, and what is left.
-        ones = (ones + 0.5) / (zeros + ones + 1)
-        settled, left = np.zeros(ones.shape, np.float32), np.ones(ones.shape, np.float32)
-        for d in range(1, int(depth.max()) + 1):
-            at = np.flatnonzero(depth == d)
-            up = parent[at]
-            settled[at] = settled[up] + left[up] * own[up] * ones[up]
-            left[at] = left[up] * (1 - own[up])
-        ones = settled + left * ones
-        log_probs = np.zeros((len(depth), 256), np.float32)
-        for level in range(8):
-            choice = ones[:, (1 << level) - 1 : (2 << level) - 1]
-            both = np.log(np.stack([1 - choice, choice], axis=2)).reshape(len(depth), -1)
-            log_probs += np.repeat(both, 128 >> level, axis=1)
-        return cls(longer, log_probs)
-
-    def score(self, texts: pd.Series) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        scores, lacking = [], len(self.log_probs)
-        for data, starts, inside in _framed(texts):
-            context = deepest = np.zeros(len(data) - DEPTH, np.int32)
-            for k in range(1, DEPTH + 1):
-                context = self.longer[context, data[DEPTH - k : len(data) - k]]
-                deepest = np.where(context == lacking, deepest, context)
-            logs = np.zeros(len(data), np.float32)
-            logs[DEPTH:] = self.log_probs[deepest, data[DEPTH:]]
-            logs[~inside] = 0
-            scores.append(np.add.reduceat(logs, starts, dtype=np.float64) / np.log(10))
-        return np.concatenate([np.zeros(0), *scores])
-
-
-def train(texts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> ContextTree:
-    """The context tree of all rows of ``texts``, a DataFrame with one column ``text`` without nulls."""
-    sequences = texts.mapInPandas(_count_sequences, "sequence bigint, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
-    sequences = sequences.checkpoint()
-    context = F.expr("shiftright(sequence, 8) & (shiftleft(1L, 8 * depth) - 1)")
-    followers = (
-        sequences.withColumn("depth", F.explode(F.array(*[F.lit(d) for d in range(DEPTH + 1)])))
-        .groupBy("depth", context.alias("context"), F.expr("sequence & 255").alias("byte"))
-        .agg(F.sum("n").alias("n"))
+    # A choice is numbered by the bits of the byte before it, after a leading one.
+    choices = sequences.withColumn("level", F.explode(F.array(*map(F.lit, range(8))))).select(
+        "sequence", "n", F.expr("shiftright(sequence, 8)").alias("context"),
+        F.expr("shiftright(256 | (sequence & 255), 8 - level)").alias("choice"),
+        F.expr("shiftright(sequence & 255, 7 - level) & 1").alias("bit"),
+    )
+    zeros, ones = F.col("zeros"), F.col("ones")
+    estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - float(np.log(np.pi))
+    half = float(np.log(2))
+    nodes = choices.groupBy("context", "choice").agg(
+        F.sum(F.col("n") * (1 - F.col("bit"))).cast("double").alias("zeros"), F.sum(F.col("n") * F.col("bit")).cast("double").alias("ones")
     )
-    # A suffix of a context is used at least as often, so with ties going to shorter ones none is missing.
-    used = followers.groupBy("depth", "context").agg(F.sum("n").alias("used"))
-    used = used.orderBy(F.desc("used"), "depth", "context").limit(max_contexts).select("depth", "context")
-    found = followers.join(F.broadcast(used), ["depth", "context"]).toPandas()
-    nodes = found[["depth", "context"]].drop_duplicates().sort_values(["depth", "context"]).reset_index(drop=True)
-    if nodes.empty:
-        nodes = pd.DataFrame({"depth": [0], "context": [0]})
-    counts = np.zeros((len(nodes), 256), np.float32)
-    places = nodes.assign(node=np.arange(len(nodes))).merge(found, on=["depth", "context"])
-    counts[places["node"].to_numpy(), places["byte"].to_numpy()] = places["n"]
-    return ContextTree.weigh(nodes["depth"].to_numpy(), nodes["context"].to_numpy(), counts)
+    depths = [nodes.withColumn("weighted", estimate).withColumn("own", F.lit(1.0)).checkpoint()]
+    for depth in range(DEPTH - 1, -1, -1):
+        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1).cast("bigint"))
+        nodes = depths[-1].groupBy(shorter.alias("context"), "choice").agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below")
+        ).withColumn("estimate", estimate)
+        both = F.greatest("estimate", "below") + F.log1p(F.exp(-F.abs(F.col("estimate") - F.col("below")))) - half
+        nodes = nodes.withColumn("weighted", both).withColumn("own", F.exp(F.col("estimate") - half - F.col("weighted")))
+        depths.append(nodes.drop("below", "estimate").checkpoint())
+
+    # From the empty context down: what the shorter contexts have settled, and what is left.
+    one = (ones + 0.5) / (zeros + ones + 1)
+    above = None
+    for depth, nodes in enumerate(reversed(depths)):
+        if above is None:
+            nodes = nodes.withColumns({"settled": F.lit(0.0), "left": F.lit(1.0), "before": F.lit(0.5)})
+        else:
+            shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1).cast("bigint"))
+            nodes = nodes.withColumn("shorter", shorter).join(above, ["shorter", "choice"])
+        nodes = nodes.withColumn("mixed", F.when(zeros + ones > 0, F.col("settled") + F.col("left") * one).otherwise(F.col("before")))
+        above = nodes.select(
+            F.col("context").alias("shorter"), "choice", (F.col("settled") + F.col("left") * F.col("own") * one).alias("settled"),
+            (F.col("left") * (1 - F.col("own"))).alias("left"), F.col("mixed").alias("before"),
+        )
+    chosen = F.log10(F.when(F.col("bit") == 1, F.col("mixed")).otherwise(1 - F.col("mixed")))
+    return choices.join(nodes.select("context", "choice", "mixed"), ["context", "choice"]).groupBy("sequence").agg(F.sum(chosen).alias("log_prob"))
+
+
+def _tree_scores(rows: DataFrame) -> DataFrame:
+    """The log10 probability by the context tree of each text: row, score."""
+    found = rows.select("training", "text").mapInPandas(_count_sequences, "block bigint, sequence bigint, n bigint").checkpoint()
+    log_probs = log_probabilities(found.groupBy("sequence").agg(F.sum("n").alias("n")).checkpoint())
+    values = found.select("block", "sequence").join(log_probs, "sequence")
+    texts = rows.select("row", "text").mapInPandas(_number_blocks, "row bigint, text string, block bigint")
+    return texts.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(_score_block, "row bigint, score double")
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,8 +170,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     """
     rows = docs.select(F.coalesce(training, F.lit(False)).alias("training"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    tree = train(rows.where("training").select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((tree.longer, tree.log_probs))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
 
     def split(text: str) -> list[bytes]:
         return text.encode("utf-8", "surrogatepass").lower().split()
@@ -218,22 +186,23 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     unit = float(np.log10(total + n_different + (ends > 0) + 1))
 
     def measure(texts: pd.Series) -> dict[str, np.ndarray]:
-        return {"score": ContextTree(*shared.value).score(texts), "n_bytes": np.array([len(t.encode("utf-8", "surrogatepass")) for t in texts])}
+        return {"n_bytes": np.array([len(t.encode("utf-8", "surrogatepass")) for t in texts])}
 
     def finish(documents: pd.DataFrame, places: list[np.ndarray], found: list[str]) -> pd.DataFrame:
         counts = np.array(found, dtype=np.int64)
         logs, known = np.log10(counts + 1.0), counts > 0
         n_tokens = np.array([len(at) + 1 for at in places])
-        return documents.drop(columns="n_bytes").assign(
+        return documents.assign(
             n_tokens=n_tokens,
             n_known=[int(known[at].sum()) + (ends > 0) for at in places],
             train_tokens=total,
             base_score=np.array([logs[at].sum() for at in places]) + np.log10(ends + 1) - n_tokens * unit,
-            bits_per_byte=-documents["score"] * np.log2(10) / (documents["n_bytes"] + 1),
         )
 
-    fields = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double"
-    return join_back(rows, split, values, finish, fields, (measure, "score double, n_bytes bigint"))
+    fields = "row bigint, doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, n_bytes bigint"
+    scored = join_back(rows, split, values, finish, fields, (measure, "n_bytes bigint")).join(_tree_scores(rows), "row")
+    bits = -F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)
+    return scored.select("doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score", bits.alias("bits_per_byte"))
 
 
 def text_score_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def _in_buckets(words: Iterable, buckets: int) -> tuple[list[tuple[int, list[byt
     return [(k, listed[a:b]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b], places
 
 
-def _blocks(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[tuple[int, pd.DataFrame]]:
+def blocks(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[tuple[int, pd.DataFrame]]:
     """The documents of a partition in blocks, each with a number of its own."""
     for number, rows in enumerate(_cut(batches, chars)):
         yield TaskContext.get().partitionId() << 24 | number, rows
@@ -97,7 +97,7 @@ def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | No
     buckets = 2 * shuffle_width(docs.sparkSession)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows in _blocks(batches, block_chars):
+        for block, rows in blocks(batches, block_chars):
             words, places = _in_buckets(seen := dict.fromkeys(chain.from_iterable(map(split, rows["text"]))), buckets)
             counts = np.zeros(len(seen), np.int64)
             if counted:
@@ -145,7 +145,7 @@ def join_back(
     taken, taken_fields = measure or (lambda texts: {}, "")
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows in _blocks(batches, block_chars):
+        for block, rows in blocks(batches, block_chars):
             seen: dict = defaultdict(count().__next__)
             found = [np.fromiter(map(seen.__getitem__, split(text)), np.int32) for text in rows["text"]]
             words, places = _in_buckets(seen, buckets)

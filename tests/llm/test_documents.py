@@ -241,12 +241,64 @@ def test_text_scores(spark, odd):
 
 
 def test_context_tree_is_a_distribution_and_learns(spark):
-    tree = context_tree.train(spark.createDataFrame([("abracadabra " * 50,)], "text string"))
-    assert np.allclose(np.exp(tree.log_probs.astype(float)).sum(axis=1), 1, atol=1e-4)
-    import pandas as pd
-
-    known, unknown = tree.score(pd.Series(["abracadabra abracadabra ", "zyxwvut zyxwvut zyxwvut "]))
-    assert known > unknown / 5
+    text = bytes(4) + b"abracadabra " * 50 + b"\0"
+    counts = Counter(int.from_bytes(text[i : i + 5], "big") for i in range(len(text) - 4))
+    contexts = {c >> 8 for c in counts} | {int.from_bytes(c, "big") for c in (b"zyxw", b"zbra", b"zzza")}
+    rows = [(c << 8 | byte, counts[c << 8 | byte]) for c in contexts for byte in range(256)]
+    sums = Counter()
+    for row in context_tree.log_probabilities(spark.createDataFrame(rows, "sequence bigint, n bigint")).collect():
+        sums[row.sequence >> 8] += 10**row.log_prob
+    assert sums.keys() == contexts and np.allclose(list(sums.values()), 1, atol=1e-4)
+
+    docs = [(1, "abracadabra " * 50), (2, "abracadabra abracadabra "), (3, "zyxwvut zyxwvut zyxwvut ")]
+    scored = context_tree.score_documents(spark.createDataFrame(docs, "doc_id bigint, text string"), F.col("doc_id") == 1)
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert score[2] > score[3] / 5
+
+
+def plain_tree_scores(training, texts):
+    """Context-tree scores by dictionaries over every context."""
+
+    def choices(text):
+        data = bytes(4) + text.encode() + b"\0"
+        for i in range(4, len(data)):
+            for level in range(8):
+                yield data[i - 4 : i], (256 | data[i]) >> (8 - level), data[i] >> (7 - level) & 1
+
+    counts, below, own = {}, Counter(), {}
+    for text in training:
+        for context, choice, bit in choices(text):
+            for start in range(5):
+                counts.setdefault((context[start:], choice), [0, 0])[bit] += 1
+    for context, choice in sorted(counts, key=lambda k: -len(k[0])):
+        zeros, ones = counts[context, choice]
+        weighted = estimate = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) < 4:
+            weighted = np.logaddexp(estimate, below[context, choice]) - math.log(2)
+        own[context, choice] = math.exp(estimate - math.log(2) - weighted)
+        below[context[1:], choice] += weighted
+    for text in texts:
+        score = 0
+        for context, choice, bit in choices(text):
+            settled, left, mixed = 0, 1, 0.5
+            for start in range(4, -1, -1):
+                key = context[start:], choice
+                if key not in counts:
+                    break
+                one = (counts[key][1] + 0.5) / (sum(counts[key]) + 1)
+                mixed = settled + left * one
+                settled, left = settled + left * own[key] * one, left * (1 - own[key])
+            score += math.log10(mixed if bit else 1 - mixed)
+        yield score
+
+
+def test_context_tree_keeps_every_context(spark):
+    # Random letters, made up for the test, have over 40,000 contexts.
+    letters = "".join(map(chr, np.random.default_rng(3).integers(48, 122, 20_000)))
+    texts = [letters * 2, letters[5000:5400], "never seen \u00e9", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") == 0).collect()}
+    assert np.allclose([found[i] for i in range(4)], list(plain_tree_scores(texts[:1], texts)), rtol=1e-6)
 
 
 def test_pattern_spans_equal_plain_patterns():
