@@ -36,6 +36,15 @@ RECORD_ID = ["topic", "src_partition", "src_offset"]
 # The stored mean charge that the band-share jobs compare against.
 BASELINE_SCHEMA = StructType([StructField("avg_value", DoubleType(), True)])
 
+# Every mean that the mean-charge job stored, with the time of the write.
+BASELINE_HISTORY_SCHEMA = StructType(
+    [
+        StructField("write_id", LongType(), True),
+        StructField("written_at", TimestampType(), True),
+        StructField("avg_value", DoubleType(), True),
+    ]
+)
+
 # Rows of the remaining-calls result, as written to CSV datasets and tables.
 REMAINING_CALLS_SCHEMA = StructType(
     [
@@ -71,3 +80,4 @@ CHARGE_TOPIC = "chargedata"
 CHURN_TOPIC = "churn"
 FEED_TABLES = {CALLS_TOPIC: "call_msgs", CHARGE_TOPIC: "charge_msgs", CHURN_TOPIC: "churn_msgs"}
 BASELINE_TABLE = "charge_baseline"
+BASELINE_HISTORY_TABLE = "charge_baseline_history"

@@ -12,7 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.schemas import BASELINE_SCHEMA, BASELINE_TABLE, FEED_SCHEMA, FEED_TABLES
+from callscope.schemas import (
+    BASELINE_HISTORY_SCHEMA,
+    BASELINE_HISTORY_TABLE,
+    BASELINE_SCHEMA,
+    BASELINE_TABLE,
+    FEED_SCHEMA,
+    FEED_TABLES,
+)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -30,6 +37,11 @@ def read_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(BASELINE_SCHEMA).parquet(table_path(data_dir, BASELINE_TABLE))
 
 
+def read_baseline_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored mean charge with the time at which it was written."""
+    return spark.read.schema(BASELINE_HISTORY_SCHEMA).parquet(table_path(data_dir, BASELINE_HISTORY_TABLE))
+
+
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
         return os.path.isfile(path)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from callscope.plans import calls, charges, churn, feed_health, records, subscribers
+from callscope.plans import calls, charges, churn, feed_health, histories, records, subscribers
 from callscope.streaming import jobs, stateful, windows
 from tests.conftest import data_root
 
@@ -52,6 +52,11 @@ CASES = {
     "top_subscribers": (subscribers.top_subscribers_job, subscribers.TOP_SUBSCRIBERS_SQL),
     "subscriber_usage_profile": (subscribers.subscriber_usage_profile_job, subscribers.SUBSCRIBER_USAGE_PROFILE_SQL),
     "churn_by_charge_band": (subscribers.churn_by_charge_band_job, subscribers.CHURN_BY_CHARGE_BAND_SQL),
+    "charge_jumps": (histories.charge_jumps_job, histories.CHARGE_JUMPS_SQL),
+    "quota_run_out": (histories.quota_run_out_job, histories.QUOTA_RUN_OUT_SQL),
+    "billed_calls": (histories.billed_calls_job, histories.BILLED_CALLS_SQL),
+    "charge_shares_over_time": (histories.charge_shares_over_time_job, histories.CHARGE_SHARES_OVER_TIME_SQL),
+    "retention_curve": (histories.retention_curve_job, histories.RETENTION_CURVE_SQL),
     "hourly_message_volume": (windows.hourly_message_volume_job, windows.HOURLY_MESSAGE_VOLUME_SQL),
     "daily_churn_counts": (windows.daily_churn_counts_job, windows.DAILY_CHURN_COUNTS_SQL),
     "hourly_average_charge": (windows.hourly_average_charge_job, windows.HOURLY_AVERAGE_CHARGE_SQL),
@@ -83,7 +88,7 @@ BASELINE_CASES = {
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else round(v, 7)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
