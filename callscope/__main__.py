@@ -6,7 +6,11 @@ r"""Run one job over a landing folder from the command line.
 
 JOB is the dotted path of a ``*_job(spark, folder)`` function inside the package. Without
 ``--out`` the first rows are shown; with it the whole result is written as parquet or CSV.
-Streaming and table jobs keep their checkpoints and tables under ``spark.checkpoint.dir``.
+Streaming and table jobs keep their checkpoints and tables under ``spark.checkpoint.dir``, in a new
+folder for each run. With ``--space`` they keep them in a folder of your choice, and running the same
+command again continues where it stopped:
+
+    python -m callscope streaming.refresh.results_refresh_job /data/landing --space hdfs:///shared/usage
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from callscope.workspace import SPACE_SETTING
+
 
 def resolve(job: str):
     """The ``*_job`` function named by a dotted path inside the package."""
@@ -32,9 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the whole result here instead of showing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    parser.add_argument("--space", help="shared folder in which the job's checkpoints and tables stay from run to run")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"callscope {args.job}").getOrCreate()
+    if args.space:
+        spark.conf.set(SPACE_SETTING, args.space)
     result = job(spark, args.landing)
     if args.out:
         writer = result.write.mode("errorifexists")

@@ -10,7 +10,7 @@ from callscope.functions.measures import DEFAULT_QUOTA, MEASURE_COLUMN, calls_re
 from callscope.functions.numbers import lenient_int
 from callscope.functions.time import utc_day
 from callscope.functions.payload import payload_text
-from callscope.operators.ordered import DEFAULT_BUCKET_WIDTH, number_rows
+from callscope.operators.ordered import DEFAULT_BUCKET_WIDTH, number_positions, number_rows
 from callscope.operators.quarantine import QUARANTINED, read_split, split_usable
 from callscope.plans.sql_parts import CALLS, INT_FORM, MEASURE, REMAINING, TEXT, calls_of
 from callscope.schemas import CALLS_TOPIC, REMAINING_CALLS_SCHEMA
@@ -55,6 +55,25 @@ def customer_ordinal(calls: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> Dat
     return numbered.select("customer_id", "src_partition", "src_offset")
 
 
+def usage_plot_grid(calls: DataFrame, columns: int = 500, height: int = 10, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The usage plot as counts: customers per cell of arrival number and remaining calls.
+
+    The arrival numbers are cut into ``columns`` parts of equal length, remaining calls into steps of
+    ``height``. Each record position is one range of numbers, cut where cells meet, so rows are counted
+    but never numbered one by one. Customers whose calls can't be read keep their number but no cell.
+    """
+    total = F.lit(calls.count())
+    ranges = number_positions(remaining_calls(calls), ["src_partition"], "src_offset", width, carry=("remaining_calls",))
+    first, last = F.col("_first") - 1, F.col("_first") + F.col("_copies") - 2
+    ranges = ranges.where(F.col("remaining_calls").isNotNull()).select("remaining_calls", first.alias("_from"), last.alias("_to"))
+    cells = ranges.withColumn("_n", total).withColumn("x", F.explode(F.expr(f"sequence(_from * {columns} div _n, _to * {columns} div _n)")))
+    # A cell begins at the first number, from 0, whose share of all numbers reaches x / columns.
+    begins, ends = (F.expr(f"(({x}) * _n + {columns - 1}) div {columns}") for x in ("x", "x + 1"))
+    inside = F.least(F.col("_to"), ends - 1) - F.greatest(F.col("_from"), begins) + 1
+    level = F.col("remaining_calls") - F.pmod("remaining_calls", F.lit(height))
+    return cells.groupBy(F.col("x").cast("int").alias("x"), level.alias("y")).agg(F.sum(inside).alias("customers"))
+
+
 def remaining_calls_series(results: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """The per-customer series behind the usage plot: arrival number and calls left."""
     numbered = number_rows(
@@ -148,6 +167,10 @@ def calls_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_histogram(read_feed(spark, data_dir, CALLS_TOPIC))
 
 
+def usage_plot_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage_plot_grid(read_feed(spark, data_dir, CALLS_TOPIC))
+
+
 def customer_ordinal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ordinal(read_feed(spark, data_dir, CALLS_TOPIC))
 
@@ -204,3 +227,9 @@ SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS
        CAST(count(DISTINCT msg_key) AS BIGINT) AS over_quota_subscribers
 FROM call_msgs WHERE ({CALLS}) > 1000 GROUP BY 1
 """
+
+USAGE_PLOT_GRID_SQL = f"""
+WITH r AS (SELECT {REMAINING} AS r, row_number() OVER (ORDER BY src_partition, src_offset) - 1 AS i, count(*) OVER () AS n FROM call_msgs)
+SELECT CAST(i * 500 // n AS INTEGER) AS x, CAST(floor(r / 10.0) * 10 AS INTEGER) AS y, count(*) AS customers
+FROM r WHERE r IS NOT NULL GROUP BY ALL
+"""

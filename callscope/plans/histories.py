@@ -7,7 +7,7 @@ A bulk line's records are worked on in slices of time (``operators.timeline``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.measures import (
@@ -18,7 +18,7 @@ from callscope.functions.measures import (
     churn_flag,
     with_measure,
 )
-from callscope.functions.numbers import lenient_double, lenient_int
+from callscope.functions.numbers import finite, lenient_double, lenient_int
 from callscope.functions.time import MICROS_PER_DAY, utc_day
 from callscope.operators.aggregates import share_counts, with_percentages
 from callscope.operators.timeline import SLICE_ROWS, with_earlier_sums, with_nearest
@@ -34,11 +34,6 @@ JUMP_FACTOR = 1.2
 LEAST_JUMP = LEAST_MEAN = 1e-6
 
 
-def finite(number: Column) -> Column:
-    """The number, or NULL if it is infinite or NaN."""
-    return F.when(F.abs(number) < F.lit(float("inf")), number)
-
-
 def keyed_charges(feed: DataFrame) -> DataFrame:
     """Records of a known subscriber with a finite charge, copies included."""
     parsed = with_measure(feed.where(F.col("msg_key").isNotNull()))

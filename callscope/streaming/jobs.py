@@ -66,17 +66,15 @@ def append_new(
     scan, however many topic partitions there are. The join does the exact matching.
     """
     key = [*groups, position]
+    store.create(table, schema)
     # Two actions read the batch (the range, then the append): keep it for the write only.
     fresh = rows.distinct().persist()
     try:
-        if store.exists(table):
-            low, high = fresh.agg(F.min(position), F.max(position)).first()
-            if low is None:
-                return
-            stored = store.read(table).where(F.col(position).between(low, high)).select(*key)
-            store.append(fresh.join(stored, key, "left_anti"), table, schema)
-        else:
-            store.append(fresh, table, schema)
+        low, high = fresh.agg(F.min(position), F.max(position)).first()
+        if low is None:
+            return
+        stored = store.read(table).where(F.col(position).between(low, high)).select(*key)
+        store.append(fresh.join(stored, key, "left_anti"), table, schema)
     finally:
         fresh.unpersist()
 
@@ -100,6 +98,18 @@ def remaining_calls_to_table(
     return launch(publish(remaining_calls(calls), write, "append", on_error), name, checkpoint_root, processing_time)
 
 
+def drop_stored_repeats(store: TableStore, table: str = "remaining_calls") -> None:
+    """Replace a table of remaining calls by one with a row per record position, in a single step."""
+    once = store.read(table).dropDuplicates(["src_partition", "src_offset"])
+    store.replace(once, table, REMAINING_CALLS_SCHEMA)
+
+
+def scan_in_ranges(store: TableStore, table: str = "remaining_calls", column: str = "src_offset", parts: int = 8) -> DataFrame:
+    """The whole table as ``parts`` scans of like ranges of a numeric column."""
+    low, high = store.read(table).agg(F.min(column), F.max(column)).first()
+    return store.read(table, column, low or 0, high or 0, parts)
+
+
 def snapshot_to_table(
     result: DataFrame, store: TableStore, table: str, schema, checkpoint_root: str, name: str, on_error: str = RAISE,
     processing_time: str | None = None,
@@ -117,9 +127,8 @@ def snapshot_to_table(
 
 def read_snapshot(store: TableStore, table: str, schema, empty: DataFrame) -> DataFrame:
     """The stored snapshot, or the result over no input when no batch ever wrote one."""
-    if store.exists(table) and store.read(table).limit(1).count() > 0:
-        return store.read(table)
-    return empty
+    stored = store.read(table)
+    return empty if stored.isEmpty() else stored
 
 
 def _empty_feed(spark: SparkSession) -> DataFrame:
@@ -214,9 +223,14 @@ def remaining_calls_to_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def remaining_calls_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     space = JobSpace.create(spark, "remaining_calls_to_table")
     remaining_calls_to_table(_stream(spark, data_dir, CALLS_TOPIC), space.store, space.checkpoints)
-    if space.store.exists("remaining_calls"):
-        return space.store.read("remaining_calls")
-    return spark.createDataFrame([], REMAINING_CALLS_SCHEMA)
+    return space.store.read("remaining_calls")
+
+
+def results_table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored remaining-calls table, read back in several ranges at once."""
+    space = JobSpace.create(spark, "results_table_scan")
+    remaining_calls_to_table(_stream(spark, data_dir, CALLS_TOPIC), space.store, space.checkpoints)
+    return scan_in_ranges(space.store)
 
 
 def churn_counts_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

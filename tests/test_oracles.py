@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from callscope.plans import calls, charges, churn, feed_health, histories, records, subscribers
-from callscope.streaming import jobs, stateful, windows
+from callscope.streaming import churn_history, jobs, stateful, windows
 from tests.conftest import data_root
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
     "billed_calls": (histories.billed_calls_job, histories.BILLED_CALLS_SQL),
     "charge_shares_over_time": (histories.charge_shares_over_time_job, histories.CHARGE_SHARES_OVER_TIME_SQL),
     "retention_curve": (histories.retention_curve_job, histories.RETENTION_CURVE_SQL),
+    "churn_status_history": (churn_history.churn_status_history_job, churn_history.CHURN_PERIODS_SQL),
+    "usage_plot_grid": (calls.usage_plot_grid_job, calls.USAGE_PLOT_GRID_SQL),
+    "results_table_scan": (jobs.results_table_scan_job, calls.REMAINING_CALLS_PER_RECORD_SQL),
     "hourly_message_volume": (windows.hourly_message_volume_job, windows.HOURLY_MESSAGE_VOLUME_SQL),
     "daily_churn_counts": (windows.daily_churn_counts_job, windows.DAILY_CHURN_COUNTS_SQL),
     "hourly_average_charge": (windows.hourly_average_charge_job, windows.HOURLY_AVERAGE_CHARGE_SQL),

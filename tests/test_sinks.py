@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators.quarantine import read_split, split_usable
@@ -126,6 +127,53 @@ def test_partition_replace_leaves_other_partitions(spark, scratch):
     assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1, 0), ("c", 3, 1)]
 
 
+def _store(spark, scratch):
+    from callscope.sinks.tables import CatalogTables
+
+    return CatalogTables(spark, f"t_{os.path.basename(scratch).replace('-', '_')}", f"{scratch}/tables")
+
+
+def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, scratch):
+    store = _store(spark, scratch)
+    store.replace(spark.range(100), "numbers")
+    store.append(spark.range(100, 120), "numbers")
+    reader = store.read("numbers")
+    failing = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") == 999, F.raise_error(F.lit("disk full"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="disk full"):
+        store.replace(failing, "numbers")
+    assert store.read("numbers").count() == 120
+    # A table can be replaced by what is read from it; a reader that began before keeps the old rows.
+    store.replace(store.read("numbers").where("id % 2 = 0"), "numbers")
+    assert (store.read("numbers").count(), reader.count()) == (60, 120)
+    for _ in range(3):
+        store.replace(spark.range(5), "numbers")
+    assert len(os.listdir(f"{scratch}/tables/numbers.versions")) == 3  # Two of this process, and what the failed write left.
+
+
+def test_a_new_catalogue_finds_the_current_rows(spark, scratch):
+    store = _store(spark, scratch)
+    store.replace(spark.range(3), "numbers")
+    store.replace(spark.range(7), "numbers")
+    spark.sql(f"DROP TABLE {store.qualified('numbers')}")
+    again = _store(spark, scratch)
+    again.create("numbers", spark.range(1).schema)
+    assert again.read("numbers").count() == 7
+
+
+@pytest.mark.parametrize("parts", [1, 3, 50])
+def test_split_reads_return_every_row_once(spark, scratch, parts):
+    store = _store(spark, scratch)
+    rows = spark.range(-30, 200).withColumn("at", F.when(F.col("id") % 7 != 0, F.col("id")))
+    store.append(rows, "numbers")
+    back = store.read("numbers", "at", 0, 120, parts)
+    assert sorted(r["id"] for r in back.collect()) == list(range(-30, 200))
+
+
+def test_reading_a_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        _store(spark, scratch).read("nowhere", "id", 0, 10, 3)
+
+
 def test_database_reads_can_be_split():
     from unittest.mock import MagicMock
 
@@ -133,7 +181,6 @@ def test_database_reads_can_be_split():
 
     # A stand-in for the session: only the options that reach Spark's reader are checked.
     session = MagicMock()
-    JdbcTables(session, "jdbc:made-up", {"user": "u"}).read("calls", "src_offset", 0, 900, 9)
-    session.read.jdbc.assert_called_once_with(
-        "jdbc:made-up", "calls", column="src_offset", lowerBound=0, upperBound=900, numPartitions=9, properties={"user": "u"}
-    )
+    JdbcTables(session, "jdbc:made-up", {"user": "u"}).read("calls", "src_offset", 0, 900, 3)
+    conditions = ["(src_offset < 300 OR src_offset IS NULL)", "src_offset >= 300 AND src_offset < 600", "src_offset >= 600"]
+    session.read.jdbc.assert_called_once_with("jdbc:made-up", "calls", predicates=conditions, properties={"user": "u"})

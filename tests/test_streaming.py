@@ -165,9 +165,9 @@ def test_running_mean_and_moving_baseline(spark, scratch):
     stateful.running_mean_bands(read_feed_stream(spark, landing, "chargedata"), store, f"{scratch}/ck")
     _land(feed(spark, "chargedata", ["40", "50", "x"], offsets=[2, 3, 4]), landing, "chargedata")
     stateful.running_mean_bands(read_feed_stream(spark, landing, "chargedata"), store, f"{scratch}/ck")
-    # Batch 0: mean 15, so 10 is under and 20 above. Batch 1: mean 30, so 40 and 50 are above.
+    # The means are 10, 15, 23.3 and 30 as the charges arrive, so 10 is in its band and the others are above.
     got = [tuple(r) for r in stateful.running_mean_bands_result(store).collect()]
-    assert got == [("Above avg", 3), ("Under avg", 2)]
+    assert got == [("Above avg", 3), ("Under avg", 1), ("in avg", 1)]
 
     base = {"value": 20.0}
 
@@ -310,7 +310,7 @@ def test_ledger_skips_a_replayed_batch(spark, scratch):
     stateful.running_mean_batch(ledger, batch, 0)
     stateful.running_mean_batch(ledger, batch, 0)
     got = [tuple(r) for r in stateful.running_mean_bands_result(store, "bands").collect()]
-    assert got == [("Above avg", 1), ("Under avg", 2)]
+    assert got == [("Above avg", 1), ("Under avg", 1), ("in avg", 1)]
 
     shares = stateful.BatchLedger(store, "shares", stateful.SHARES_LEDGER)
 
