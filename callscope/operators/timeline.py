@@ -5,8 +5,8 @@ one task. Here the records of such a key are cut into slices of time, each with
 a slice needs from the others (a sum, or the last value seen) comes from one row per slice. All other
 keys are one slice, so their records are only shuffled and sorted once.
 
-There is at most one key with more than ``slice_rows`` records for every ``slice_rows`` records of
-the input, so the list of those keys is small enough to send to every task.
+A key is cut if it has more than a hundred-thousandth of all records (and some thousands at least).
+There are fewer than a hundred thousand such keys, so their list can be sent to every task.
 """
 
 from __future__ import annotations
@@ -14,32 +14,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 1 << 20
+# A slice holds about this share of all records, and no key with fewer than so many is cut.
+SHARES, LEAST_SLICE = 100_000, 1 << 12
 _SLICE, _CUT = "_slice", "_cut"
 
 
-def _sliced(df: DataFrame, keys: list[str], ts: str, slice_rows: int, counted: DataFrame | None) -> DataFrame:
+def _sliced(df: DataFrame, keys: list[str], ts: str, slice_rows: int | None, counted: DataFrame | None) -> DataFrame:
     """``df`` with the slice of each record, and whether its key has several."""
     micros = F.unix_micros(F.col(ts))
-    long_keys = (
-        (df if counted is None else counted)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_from"), F.max(micros).alias("_to"))
-        .where(F.col("_n") > slice_rows)
-        .select(*keys, "_from", F.expr(f"(_to - _from) div (_n div {int(slice_rows)} + 1) + 1").alias("_width"))
+    per_key = (df if counted is None else counted).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_from"), F.max(micros).alias("_to")
     )
+    if slice_rows is None:
+        most = F.greatest(F.lit(LEAST_SLICE), (per_key.agg(F.sum("_n")).scalar() / SHARES).cast("bigint"))
+    else:
+        most = F.lit(slice_rows)
+    long_keys = per_key.withColumn("_most", most).where("_n > _most")
+    long_keys = long_keys.select(*keys, "_from", F.expr("(_to - _from) div (_n div _most + 1) + 1").alias("_width"))
     rows = df.join(F.broadcast(long_keys), keys, "left").withColumn(_CUT, F.col("_width").isNotNull())
     return rows.withColumn(_SLICE, F.coalesce(F.expr(f"(unix_micros(`{ts}`) - _from) div _width"), F.lit(0))).drop("_from", "_width")
 
 
 def with_earlier_sums(
     df: DataFrame, keys: list[str], order: list[str], sums: dict[str, str],
-    slice_rows: int = SLICE_ROWS, counted: DataFrame | None = None,
+    slice_rows: int | None = None, counted: DataFrame | None = None,
 ) -> DataFrame:
     """Adds each sum (name -> column) over the key's records before this one; NULL for the first.
 
     ``order`` begins with a timestamp and must tell a key's records apart. ``counted`` may give the
     rows that ``df`` was distilled from, to find long keys without computing ``df`` twice.
+    ``slice_rows`` sets the records above which a key is cut.
     """
     rows = _sliced(df, keys, order[0], slice_rows, counted)
     inside = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +61,7 @@ def with_earlier_sums(
 
 def with_nearest(
     df: DataFrame, keys: list[str], order: list[str], value: str, name: str, following: bool = False,
-    itself: bool = True, slice_rows: int = SLICE_ROWS, counted: DataFrame | None = None,
+    itself: bool = True, slice_rows: int | None = None, counted: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``name``: the nearest ``value`` that isn't NULL at or before the record, by ``order``.
 

@@ -21,7 +21,7 @@ from callscope.functions.measures import (
 from callscope.functions.numbers import finite, lenient_double, lenient_int
 from callscope.functions.time import MICROS_PER_DAY, utc_day
 from callscope.operators.aggregates import share_counts, with_percentages
-from callscope.operators.timeline import SLICE_ROWS, with_earlier_sums, with_nearest
+from callscope.operators.timeline import with_earlier_sums, with_nearest
 from callscope.plans.sql_parts import CALLS, CHARGE, TEXT
 from callscope.plans.subscribers import subscriber
 from callscope.schemas import CALLS_TOPIC, CHARGE_TOPIC, CHURN_TOPIC
@@ -47,7 +47,7 @@ def keyed_calls(feed: DataFrame) -> DataFrame:
     return parsed.select("msg_key", *TIME_ORDER, lenient_int(MEASURE_COLUMN).alias("calls")).where(F.col("calls") >= 0)
 
 
-def charge_jumps(feed: DataFrame, factor: float = JUMP_FACTOR, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def charge_jumps(feed: DataFrame, factor: float = JUMP_FACTOR, slice_rows: int | None = None) -> DataFrame:
     """Charges more than 20% above the mean of all that the subscriber was charged before."""
     rows = keyed_charges(feed)
     summed = with_earlier_sums(
@@ -58,7 +58,7 @@ def charge_jumps(feed: DataFrame, factor: float = JUMP_FACTOR, slice_rows: int =
     return jumps.select("src_partition", "src_offset", subscriber().alias("subscriber"), "msg_ts", "charge", "earlier_mean")
 
 
-def quota_run_out(feed: DataFrame, quota: int = DEFAULT_QUOTA, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def quota_run_out(feed: DataFrame, quota: int = DEFAULT_QUOTA, slice_rows: int | None = None) -> DataFrame:
     """The record with which a subscriber's calls exceed the quota, and by how many they do in the end."""
     rows = keyed_calls(feed)
     once = rows.distinct()
@@ -72,7 +72,7 @@ def quota_run_out(feed: DataFrame, quota: int = DEFAULT_QUOTA, slice_rows: int =
     )
 
 
-def billed_calls(calls: DataFrame, charges: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def billed_calls(calls: DataFrame, charges: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """Every charge with the calls since the one before, and a row for calls that no charge followed."""
     nothing = F.lit(None)
     # At one time, calls come before charges: such a charge covers them.
@@ -88,7 +88,7 @@ def billed_calls(calls: DataFrame, charges: DataFrame, slice_rows: int = SLICE_R
     )
 
 
-def charge_shares_over_time(feed: DataFrame, means: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def charge_shares_over_time(feed: DataFrame, means: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """Per day, the charges above, below and within 20% of the mean that was stored when they were sent.
 
     Repeated records count each time, and charges of unknown subscribers count too. Stored means that
@@ -107,7 +107,7 @@ def charge_shares_over_time(feed: DataFrame, means: DataFrame, slice_rows: int =
     return with_percentages(counts)
 
 
-def retention_curve(charges: DataFrame, churn: DataFrame, baseline: float = FIXED_BASELINE, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def retention_curve(charges: DataFrame, churn: DataFrame, baseline: float = FIXED_BASELINE, slice_rows: int | None = None) -> DataFrame:
     """Per band of the first charge, the share of subscribers still retained after each number of days.
 
     A subscriber is watched from the first charge to the first 'True' after it, or else to the last

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from callscope.functions.measures import churn_flag
-from callscope.operators.timeline import SLICE_ROWS, with_nearest
+from callscope.operators.timeline import with_nearest
 from callscope.plans.sql_parts import TEXT
 from callscope.plans.subscribers import subscriber
 from callscope.schemas import CHURN_TOPIC
@@ -53,7 +53,7 @@ def usable_flags(feed: DataFrame) -> DataFrame:
     return flags.where(F.col("churned").isNotNull())
 
 
-def status_periods(flags: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def status_periods(flags: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """The periods that follow from all flags; of several at one time the last position counts."""
     at_once = flags.groupBy("subscriber", "msg_ts").agg(F.max_by("churned", F.struct("src_partition", "src_offset")).alias("churned"))
     before = with_nearest(at_once, ["subscriber"], ["msg_ts"], "churned", "_before", itself=False, slice_rows=slice_rows, counted=flags)
@@ -65,7 +65,7 @@ def status_periods(flags: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     return ended.select("subscriber", "valid_from", "valid_to", "churned")
 
 
-def correct_periods(store: TableStore, table: str, batch: DataFrame, slice_rows: int = SLICE_ROWS) -> None:
+def correct_periods(store: TableStore, table: str, batch: DataFrame, slice_rows: int | None = None) -> None:
     """Apply one batch of churn records to the table of periods."""
     flags = usable_flags(batch)
     first = flags.agg(F.min("msg_ts")).first()[0]

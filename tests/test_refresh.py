@@ -85,7 +85,7 @@ def _expected(rows):
     return [tuple(r) for r in out]
 
 
-@pytest.mark.parametrize("seed, slice_rows", [(1, 1 << 20), (2, 5)])
+@pytest.mark.parametrize("seed, slice_rows", [(1, None), (2, 5)])
 def test_periods_depend_on_the_records_only(spark, scratch, churn_records, seed, slice_rows):
     store = CatalogTables(spark, f"h_{os.path.basename(scratch).replace('-', '_')}", f"{scratch}/tables")
     store.create("periods", churn_history.PERIODS_SCHEMA)
