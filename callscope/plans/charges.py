@@ -76,8 +76,11 @@ def baseline_lookup(baseline: DataFrame) -> DataFrame:
 
 
 def baseline_join(feed: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Every charge record with the stored mean attached; unreadable charges are kept."""
-    return B.with_baseline(charges(feed), B.baseline_value(baseline))
+    """Every charge record with the stored mean attached; unreadable charges are kept.
+
+    No band depends on the mean here, so a negative one is attached as it is.
+    """
+    return B.with_baseline(charges(feed), B.baseline_value(baseline, allow_negative=True))
 
 
 def charges_above(feed: DataFrame, baseline: DataFrame) -> DataFrame:

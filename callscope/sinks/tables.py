@@ -177,8 +177,12 @@ class JdbcTables:
         self.properties = dict(properties or {})
 
     def replace(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
-        """Overwrite with TRUNCATE, so the table's definition and grants stay."""
-        rows = conform(df, schema) if schema is not None else df
+        """Overwrite with TRUNCATE, so the table's definition and grants stay.
+
+        The rows are worked out before, since they may come from the table itself. Readers can find the
+        table empty for a moment, and a database that fails in between leaves it so.
+        """
+        rows = (conform(df, schema) if schema is not None else df).checkpoint()
         props = {**self.properties, "truncate": "true"}
         rows.write.jdbc(self.url, _checked(name), mode="overwrite", properties=props)
 

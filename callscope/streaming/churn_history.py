@@ -4,7 +4,8 @@ Messages arrive late and out of order, so a record can split a period, join two,
 usable flags are therefore kept in a table of their own. A batch changes nothing before its earliest
 record: earlier periods stay, and later ones are worked out again from the stored flags. The new table
 replaces the old one in a single step, so a write that fails loses nothing, and a batch that is applied
-again gives the same table. Each batch writes the whole table of periods, which is much smaller than
+again gives the same table. This needs a store that replaces tables in one step, as ``CatalogTables``
+does. Each batch writes the whole table of periods, which is much smaller than
 the topic; on a busy topic, let batches cover several minutes.
 """
 

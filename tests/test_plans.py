@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from callscope.plans import calls, charges, feed_health, subscribers
 from callscope.sources.feeds import kafka_options
 from tests.conftest import data_root
+from tests.feeds import feed
 
 
 def _plan(df):
@@ -87,3 +90,11 @@ def test_one_stream_split_by_topic_gives_per_topic_counts(spark):
     mixed = feed(spark, "calls", ["1", "x"]).unionByName(feed(spark, "churn", ["True", None]))
     got = {r["topic"]: tuple(r)[1:] for r in topic_counts(by_topic(mixed)).collect()}
     assert got == {"calls": (2, 0, 1), "churn": (2, 1, 1)}
+
+
+def test_a_negative_mean_is_attached_but_never_makes_bands(spark):
+    baseline = spark.createDataFrame([(-2.0,)], "avg_value double")
+    rows = charges.baseline_join(feed(spark, "chargedata", ["1.5", "x"]), baseline).collect()
+    assert [(r.charge, r.avg_value) for r in rows] == [(1.5, -2.0), (None, -2.0)]
+    with pytest.raises(ValueError, match="negative"):
+        charges.charge_shares(feed(spark, "chargedata", ["1.5"]), baseline)

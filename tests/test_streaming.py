@@ -298,7 +298,7 @@ def test_upsert_keeps_subscribers_without_updates(spark, scratch):
     first = feed(spark, CALLS_TOPIC, ["10"] * 20, keys=keys)
     stateful.upsert_batch(store, "latest", first)
     later = feed(spark, CALLS_TOPIC, ["99"], keys=["S0"], times=[T0 + dt.timedelta(days=1)], offsets=[100])
-    stateful.upsert_batch(store, "latest", later, 1)
+    stateful.upsert_batch(store, "latest", later)
     got = {r["subscriber"]: r["total_day_calls"] for r in stateful.read_latest_calls(store, "latest").collect()}
     assert got == {k: (99 if k == "S0" else 10) for k in keys}
 
@@ -335,24 +335,23 @@ def test_streamed_upsert_keeps_untouched_subscribers(spark, scratch):
     assert got == {k: (99 if k == "S0" else 10) for k in keys}
 
 
-def test_upsert_survives_a_crash_while_rows_move(spark, scratch, monkeypatch):
-    monkeypatch.setattr(stateful, "BATCHES_PER_HALF", 2)
+def test_upsert_survives_a_crash_and_keeps_one_row_per_subscriber(spark, scratch, monkeypatch):
     store = _store(spark, scratch, "moved")
     want = {}
-    for batch_id in range(7):
+    for batch_id in range(5):
         keys = ["S0", f"S{batch_id}", "old"]
         times = [T0 + dt.timedelta(hours=batch_id)] * 2 + [T0 - dt.timedelta(hours=batch_id)]
         batch = feed(spark, CALLS_TOPIC, [str(batch_id)] * 3, keys=keys, times=times, offsets=[3 * batch_id + k for k in range(3)])
         want |= {"S0": batch_id, f"S{batch_id}": batch_id, "old": 0}
         if batch_id in (2, 4):
-            # The crash comes after the rows were copied and before the old half is emptied.
+            # The crash comes before the table moves to its new rows.
             with monkeypatch.context() as crash, pytest.raises(OSError):
                 crash.setattr(store, "replace", lambda *args: (_ for _ in ()).throw(OSError("made up for the test")))
-                stateful.upsert_batch(store, "latest", batch, batch_id)
-        stateful.upsert_batch(store, "latest", batch, batch_id)
+                stateful.upsert_batch(store, "latest", batch)
+        stateful.upsert_batch(store, "latest", batch)
         rows = stateful.read_latest_calls(store, "latest").collect()
         assert len(rows) == len(want) and {r["subscriber"]: r["total_day_calls"] for r in rows} == want
-    assert store.read("latest_0").count() == 0 or store.read("latest_1").count() == 0
+    assert store.read("latest").count() == len(want)
 
 
 def test_shares_keep_their_mean_across_restarts(spark, scratch):
