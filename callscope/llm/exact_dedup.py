@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.llm.inputs import id_and_text, read_table, shuffle_width
+from callscope.llm.inputs import id_and_text, read_table, shuffle_width, text_or_empty
 
 # A run of copies shorter than this is never cut.
 SHORT_RUN = 1000
@@ -86,6 +86,12 @@ def exact_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies: of equal texts, the row with the largest doc_id stays."""
-    dropped = exact_copies(docs, keep="largest").where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without exact copies: of equal texts, the row with the largest doc_id stays.
+
+    Rows are told apart by doc_id and text, so a different text that shares a dropped row's doc_id stays.
+    """
+    dropped = exact_copies(docs, keep="largest").where(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text")
+    )
+    digest = F.sha2(text_or_empty(docs["text"]).cast("binary"), 256)
+    return docs.join(dropped, (docs["doc_id"] == F.col("_dropped_id")) & (digest == F.col("_dropped_text")), "left_anti")

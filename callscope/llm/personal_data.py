@@ -35,7 +35,9 @@ def _digits(text: str) -> list[int]:
 
 
 def is_ip(text: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+    """Four parts of at most 255, however many zeros they begin with."""
+    parts = [part.lstrip("0") or "0" for part in text.split(".")]
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def is_card(text: str) -> bool:
