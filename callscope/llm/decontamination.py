@@ -274,9 +274,15 @@ def remove_benchmark_passages(
     Passages are cut out of the text. A document goes as a whole if more than ``max_coverage`` of
     its words lie inside them. Other documents and columns stay as they are.
     """
-    found = benchmark_matches(docs, items, window).where(F.size("hits") > 0).select("doc_id", "n_words", "hits")
+    # Rows that share a doc_id are told apart by their text; rows equal in both have the same passages.
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = benchmark_matches(docs.select(row.alias("row"), "text"), items, window, id_col="row").where(F.size("hits") > 0)
+    found = found.dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("_found_row"), F.col("n_words").alias("_found_words"), F.col("hits").alias("_found_hits")
+    )
     # Only documents with a passage are on this side, so the join moves few rows or broadcasts them.
-    marked = docs.join(found, "doc_id", "left")
-    kept = marked.where(F.col("hits").isNull() | (n_hit(F.col("hits")) <= F.lit(max_coverage) * F.col("n_words")))
-    cut = F.pandas_udf(_without_words, "string")(F.when(F.col("hits").isNotNull(), F.col("text")), F.coalesce("hits", F.array()))
+    marked = docs.join(found, row == F.col("_found_row"), "left")
+    hits = F.col("_found_hits")
+    kept = marked.where(hits.isNull() | (n_hit(hits) <= F.lit(max_coverage) * F.col("_found_words")))
+    cut = F.pandas_udf(_without_words, "string")(F.when(hits.isNotNull(), F.col("text")), F.coalesce(hits, F.array()))
     return kept.select(*[F.coalesce(cut, F.col(c)).alias(c) if c == "text" else F.col(c) for c in docs.columns])

@@ -3,7 +3,7 @@
 import random
 import re
 
-from callscope.llm import exact_dedup, personal_data
+from callscope.llm import decontamination, exact_dedup, personal_data
 
 
 def test_a_text_that_shares_a_dropped_id_stays(spark):
@@ -14,6 +14,19 @@ def test_a_text_that_shares_a_dropped_id_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[1], rows[2], rows[4], rows[5]], key=repr)
 
 
+def test_passages_are_cut_from_their_own_text_only(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    own = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, f"{own} {passage} end", "x"), (1, f"{own} {passage} end", "y"), (1, own, None), (2, passage, "x"), (None, f"{passage} {own}", "x"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, hits string")
+    items = spark.createDataFrame([("b1", passage)], "item_id string, text string")
+    left = decontamination.remove_benchmark_passages(docs, items)
+    assert left.columns == docs.columns
+    got = sorted(((r.doc_id, r.text and " ".join(r.text.split()), r.hits) for r in left.collect()), key=repr)
+    assert got == sorted([(1, f"{own} end", "x"), (1, f"{own} end", "y"), (1, own, None), (None, own, "x"), (3, None, "x")], key=repr)
+    assert decontamination.remove_benchmark_passages(docs.limit(0), items).count() == 0
+
+
 def _luhn(digits):
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
