@@ -7,10 +7,13 @@ below the shingle's weight wins a component of the signature. Two signatures the
 component with a probability that equals the weighted Jaccard similarity of the bags.
 
 Signatures are cut into bands. Documents that agree in a band are candidates, and every candidate
-pair is checked on the full bags, unless other links have already put both into one class. In a large
-bucket all members are first compared with the one that shares most bands with others, which is
-the original where a bucket holds edited copies of one text. Members still in different classes are
-then compared in rounds until no pair between classes is left.
+pair is checked on the full bags, unless other links have already put both into one class.
+
+Large buckets are not compared pair by pair. Each member is described by its difference from the
+shingles that most members of its group have. Two bags differ by at most the sum of their two
+differences, so small ones prove a similarity without a comparison. Two bags whose differences sum to
+more can only be similar if the differences share a certain number of shingles, so only members with
+a shingle in common among the first of their differences are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.components import connected_components
@@ -29,8 +32,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair at the threshold misses all bands with a probability of 0.00003.
 BANDS, BAND_ROWS = 20, 4
+# Bags are similar if their sizes sum to at least so many times the size of their difference.
+DIFFERENCE_FACTOR = round((1 + SIMILARITY) / (1 - SIMILARITY))
 # All pairs of a bucket are compared at once up to this size.
 SMALL_BUCKET = 16
+# Members of a group whose texts settle what it has in common. Others would give the same classes, with more comparisons.
+CORE_TEXTS = 9
+# Members of a group that one task measures, about.
+GROUP_PART = 1000
 # Each round compares so many times more members of a large bucket with the others as the one before.
 ROUND_GROWTH = 8
 # Bytes of text handled at a time, unless a single text is longer.
@@ -115,15 +124,17 @@ def bag_minhash(doc: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n_docs:
     return signatures
 
 
-def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    for _, rows in batch.groupby(batch["text"].str.len().cumsum().to_numpy() // CHUNK, sort=True):
+def _slices(batch: pd.DataFrame, *columns: str) -> Iterator[pd.DataFrame]:
+    """Runs of rows whose ``columns`` hold about CHUNK characters or numbers."""
+    lengths = sum(batch[column].str.len() for column in columns)
+    for _, rows in batch.groupby(lengths.cumsum().to_numpy() // CHUNK, sort=True):
         yield rows
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bag's digest and the band hashes of each document; null for one without words."""
     for batch in batches:
-        for rows in _slices(batch):
+        for rows in _slices(batch, "text"):
             doc, hashes, counts = shingle_bags(rows["text"].tolist())
             signatures = bag_minhash(doc, hashes, counts, len(rows), BANDS * BAND_ROWS).reshape(len(rows), BANDS, BAND_ROWS)
             bands = _mix((signatures * _powers(BAND_ROWS)).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
@@ -141,7 +152,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The pairs whose bags overlap by at least SIMILARITY."""
     for batch in batches:
-        for rows in _slices(batch):
+        for rows in _slices(batch, "text", "other_text"):
             doc, hashes, counts = shingle_bags([*rows["text"], *rows["other_text"]])
             doc, second = doc % len(rows), doc >= len(rows)
             order = np.lexsort((second, hashes, doc))
@@ -162,8 +173,86 @@ def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return with_texts.mapInPandas(_similar, "a bigint, b bigint")
 
 
+def _shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """Each bag as a set: the second, third and further copies of a shingle have hashes of their own."""
+    doc, hashes, counts = shingle_bags(texts)
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    members = _mix(np.repeat(hashes, counts) + copy.astype(np.uint64) * _M3).view(np.int64)
+    return np.split(members, np.cumsum(np.bincount(doc, counts, len(texts)).astype(np.int64))[:-1])
+
+
+def _core(rows: pd.DataFrame) -> pd.DataFrame:
+    """The shingles that more than half of some texts of a group have."""
+    shingles, texts = np.unique(np.concatenate(_shingle_sets(rows["text"].tolist())), return_counts=True)
+    return pd.DataFrame({"hub": rows["hub"].iloc[:1], "core": [shingles[2 * texts > len(rows)]]})
+
+
+def _differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The size of each text's bag and its difference from the core: first what the core lacks, which is rarer."""
+    for batch in batches:
+        for rows in _slices(batch, "text", "core"):
+            difference, sizes = [], []
+            for shingles, core in zip(_shingle_sets(rows["text"].tolist()), rows["core"]):
+                own, lost = np.sort(np.setdiff1d(shingles, core, assume_unique=True)), np.setdiff1d(core, shingles, assume_unique=True)
+                # Half of a hash is enough here: equal halves of different hashes only add comparisons.
+                difference.append((np.concatenate((own, lost)) >> 32).astype(np.int32))
+                sizes.append(len(shingles))
+            yield pd.DataFrame({"hub": rows["hub"], "id": rows["id"], "size": sizes, "difference": difference})
+
+
+def _measure_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of ``groups`` (hub, id) with the differences of their bags from what their group has in common.
+
+    ``excess`` is DIFFERENCE_FACTOR times the size of the difference, less the size of the bag: two
+    members are similar if theirs sum to 0 or less. ``nearest`` is the member with the least.
+    """
+    parts = groups.groupBy("hub").agg((F.count(F.lit(1)) / GROUP_PART).cast("int").alias("last_part"))
+    some = groups.groupBy("hub", F.pmod(F.xxhash64("id"), F.lit(CORE_TEXTS))).agg(F.min("id").alias("id")).select("hub", "id")
+    texts = texts.withColumnRenamed("doc_id", "id").join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    cores = some.join(texts, "id").groupBy("hub").applyInPandas(_core, "hub bigint, core array<bigint>")
+    # A group may hold a large share of all texts, so its core is copied to several parts of it.
+    cores = cores.join(parts, "hub").select("hub", "core", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
+    members = groups.join(parts, "hub").select("hub", "id", F.pmod(F.xxhash64("id"), F.col("last_part") + 1).cast("int").alias("part"))
+    measured = members.join(texts, "id").join(cores, ["hub", "part"]).select("hub", "id", "text", "core")
+    measured = measured.mapInPandas(_differ, "hub bigint, id bigint, size bigint, difference array<int>")
+    measured = measured.withColumn("excess", DIFFERENCE_FACTOR * F.size("difference") - F.col("size")).checkpoint()
+    nearest = measured.groupBy("hub").agg(F.min(F.struct("excess", "id")).alias("nearest"))
+    return measured.join(nearest, "hub")
+
+
+def _open_buckets(measured: DataFrame, classes: DataFrame) -> DataFrame:
+    """Buckets (bucket, side, id) that hold every similar pair of a group whose members are in different classes.
+
+    A member is at home if it is in the class of its group's nearest member. The others have an excess
+    above the negative of the nearest one's, and not below that itself. So it is known how many shingles
+    two differences share if the members are similar, unless both are at home. All differences have one
+    order, so those two share one even if each leaves out as many at its end, less one. Members abroad
+    meet each other on side 0; those at home, on side 1, meet those abroad on side 2.
+    """
+    named = measured.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    homes = named.where("id = nearest.id").select("hub", F.col("component").alias("home"))
+    named = named.join(homes, "hub").withColumn("abroad", F.col("component") != F.col("home"))
+    named = named.join(named.where("abroad").select("hub").distinct(), "hub", "left_semi")
+    nearest = F.col("nearest.excess")
+
+    def first(least: Column) -> Column:
+        """The start of the difference that meets every similar member with an excess of ``least`` or more."""
+        shared = F.ceil((F.col("excess") + least) / (2 * DIFFERENCE_FACTOR))
+        return F.slice("difference", F.lit(1), (F.size("difference") - shared + 1).cast("int"))
+
+    def on(side: int, shingles: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), shingles.alias("shingles"))
+
+    meets_abroad, meets_home = first(F.greatest(nearest, 1 - nearest)), first(nearest)
+    sides = F.when(F.col("abroad"), F.array(on(0, meets_abroad), on(2, meets_home))).otherwise(F.array(on(1, meets_abroad)))
+    rows = named.select("hub", "id", "component", F.explode(sides).alias("at")).select("*", F.explode("at.shingles").alias("shingle"))
+    rows = rows.select(F.xxhash64("hub", "shingle", F.col("at.side") > 0).alias("bucket"), F.col("at.side").alias("side"), "id", "component")
+    met = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("side").alias("one"), F.max("side").alias("other"))
+    return rows.join(met.where("low < high AND (one = 0 OR one < other)"), "bucket", "left_semi").select("bucket", "side", "id").distinct()
+
+
 def _join_classes(texts: DataFrame, members: DataFrame, checked: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes (node, component) once every pair of ``members`` (bucket, id) is in one class or compared.
+    """The classes (node, component) once every pair that meets in ``members`` (bucket, side, id) is in one class or compared.
 
     A pair between classes has a member outside the bucket's largest class. So only those members are
     drawn, more in each round, and compared with all members of other classes.
@@ -171,22 +260,23 @@ def _join_classes(texts: DataFrame, members: DataFrame, checked: DataFrame, clas
     draws = ROUND_GROWTH
     while True:
         named = members.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component")
+            "bucket", "side", "id", F.coalesce("component", "id").alias("component")
         )
         sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         apart = sizes.groupBy("bucket").agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"), (F.sum("n") - F.max("n")).alias("outside")
         )
         drawn = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("id", "bucket"), "outside") < draws)
-        named = named.join(apart.where("outside > 0"), "bucket").select("bucket", "id", "component", drawn.alias("drawn")).checkpoint()
+        named = named.join(apart.where("outside > 0"), "bucket").select("bucket", "side", "id", "component", drawn.alias("drawn")).checkpoint()
         if named.isEmpty():
             return classes
-        others = named.where("drawn").select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-        pairs = named.join(others, "bucket").where("component <> other_component")
+        met_side = F.when(F.col("side") > 0, 3 - F.col("side")).otherwise(0)
+        others = named.where("drawn").select("bucket", met_side.alias("side"), F.col("id").alias("other"), F.col("component").alias("other_component"))
+        pairs = named.join(others, ["bucket", "side"]).where("component <> other_component")
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         pairs = pairs.join(checked, ["a", "b"], "left_anti").checkpoint()
         classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(texts, pairs)))
-        members, checked = named.where("NOT drawn").select("bucket", "id"), checked.union(pairs)
+        members, checked = named.where("NOT drawn").select("bucket", "side", "id"), checked.union(pairs)
         draws *= ROUND_GROWTH
 
 
@@ -209,10 +299,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     small = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
     large = shared.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets"))
     large = large.select("id", "met", F.explode("buckets").alias("bucket")).checkpoint()
-    central = large.groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("central"))
-    first = large.join(central, "bucket").where("id <> central").select(F.least("id", "central").alias("a"), F.greatest("id", "central").alias("b"))
-    pairs = small.union(first).distinct().checkpoint()
-    classes = _join_classes(texts, large.select("bucket", "id"), pairs, connected_components(_links(texts, pairs)))
+    hubs = large.groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
+    measured = _measure_groups(texts, large.join(hubs, "bucket").select("hub", "id").distinct())
+    near = measured.where("excess + nearest.excess <= 0").select(F.col("nearest.id").alias("a"), F.col("id").alias("b"))
+    pairs = small.distinct().checkpoint()
+    classes = connected_components(_links(texts, pairs).union(near))
+    classes = _join_classes(texts, _open_buckets(measured, classes), pairs, classes)
 
     firsts = bags.select("bag", F.col("first.doc_id").alias("node")).join(classes, "node", "left")
     firsts = firsts.select("bag", F.coalesce("component", "node").alias("class_id"))

@@ -178,6 +178,39 @@ def test_edited_copies_without_their_original_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == expected
 
 
+def test_open_buckets_hold_every_similar_pair_between_classes(spark):
+    """Two versions of one text, with copies at many distances from both, all in one group; made up for the test."""
+    random = np.random.default_rng(1)
+    base = [f"w{k % 90}" for k in range(120)]
+    second = [*base[:60], *(f"v{k}" for k in range(8)), *base[68:]]
+    texts = []
+    for i in range(150):
+        words = list(second if i % 3 == 0 else base)
+        for k in random.choice(120, random.integers(0, 6), replace=False):
+            words[k] = f"edit{random.integers(0, 4)}"
+        texts.append(" ".join(words[: 120 - random.integers(0, 12)]))
+    docs = spark.createDataFrame(list(enumerate(dict.fromkeys(texts))), "doc_id bigint, text string")
+    groups = docs.select(F.lit(0).cast("bigint").alias("hub"), F.col("doc_id").alias("id"))
+    measured = near_dedup._measure_groups(docs, groups)
+    near = {r.id for r in measured.where("excess + nearest.excess <= 0").collect()}
+    home = measured.first().nearest.id
+    classes = spark.createDataFrame([(i, home) for i in near | {home}], "node bigint, component bigint")
+    buckets = near_dedup._open_buckets(measured, classes).collect()
+
+    bags = {r.doc_id: bag(r.text) for r in docs.collect()}
+    met = {}
+    for row in buckets:
+        met.setdefault((row.bucket, row.side), set()).add(row.id)
+    pairs = {
+        frozenset((i, j)) for (bucket, side), ids in met.items() for i in ids for j in met.get((bucket, 3 - side if side else 0), ())
+    }
+    similar = {frozenset(p) for p in combinations(bags, 2) if similarity(bags[p[0]], bags[p[1]]) >= 0.8}
+    apart = {p for p in similar if len(p & (near | {home})) < 2}
+    assert len(near) > 5 and len(apart) > 50
+    assert apart <= pairs
+    assert all(similarity(bags[i], bags[home]) >= 0.8 for i in near)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == classes_by_brute_force(docs)
