@@ -163,14 +163,22 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.loc[common >= SIMILARITY * every, ["a", "b"]]
 
 
+def _texts_by_id(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One text (id, text) for each ``wanted`` id, laid out by id, so that later joins move only their other side."""
+    conf = texts.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    # A checkpoint remembers its layout only if it was not planned adaptively. Ids are unique, so nothing is skewed.
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    wanted = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    with_texts = pairs.join(wanted.withColumnRenamed("doc_id", "a"), "a").join(
-        wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"
-    )
-    return with_texts.mapInPandas(_similar, "a bigint, b bigint")
+    others = texts.select(F.col("id").alias("b"), F.col("text").alias("other_text"))
+    return pairs.join(texts.withColumnRenamed("id", "a"), "a").join(others, "b").mapInPandas(_similar, "a bigint, b bigint")
 
 
 def _shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -208,7 +216,6 @@ def _measure_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """
     parts = groups.groupBy("hub").agg((F.count(F.lit(1)) / GROUP_PART).cast("int").alias("last_part"))
     some = groups.groupBy("hub", F.pmod(F.xxhash64("id"), F.lit(CORE_TEXTS))).agg(F.min("id").alias("id")).select("hub", "id")
-    texts = texts.withColumnRenamed("doc_id", "id").join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     cores = some.join(texts, "id").groupBy("hub").applyInPandas(_core, "hub bigint, core array<bigint>")
     # A group may hold a large share of all texts, so its core is copied to several parts of it.
     cores = cores.join(parts, "hub").select("hub", "core", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
@@ -295,6 +302,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = bags.select(F.col("first.doc_id").alias("id"), F.explode("first.bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     shared = members.join(buckets.where("n > 1"), "bucket")
+    texts = _texts_by_id(texts, shared.select("id").distinct())
     small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("id").alias("ids"))
     small = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
     large = shared.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets"))

@@ -191,7 +191,7 @@ def test_open_buckets_hold_every_similar_pair_between_classes(spark):
         texts.append(" ".join(words[: 120 - random.integers(0, 12)]))
     docs = spark.createDataFrame(list(enumerate(dict.fromkeys(texts))), "doc_id bigint, text string")
     groups = docs.select(F.lit(0).cast("bigint").alias("hub"), F.col("doc_id").alias("id"))
-    measured = near_dedup._measure_groups(docs, groups)
+    measured = near_dedup._measure_groups(docs.withColumnRenamed("doc_id", "id"), groups)
     near = {r.id for r in measured.where("excess + nearest.excess <= 0").collect()}
     home = measured.first().nearest.id
     classes = spark.createDataFrame([(i, home) for i in near | {home}], "node bigint, component bigint")
