@@ -228,13 +228,14 @@ def _measure_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _open_buckets(measured: DataFrame, classes: DataFrame) -> DataFrame:
-    """Buckets (bucket, side, id) that hold every similar pair of a group whose members are in different classes.
+    """Buckets (bucket, side, id, excess, rest) that hold every similar pair of a group between different classes.
 
     A member is at home if it is in the class of its group's nearest member. The others have an excess
     above the negative of the nearest one's, and not below that itself. So it is known how many shingles
     two differences share if the members are similar, unless both are at home. All differences have one
     order, so those two share one even if each leaves out as many at its end, less one. Members abroad
-    meet each other on side 0; those at home, on side 1, meet those abroad on side 2.
+    meet each other on side 0; those at home, on side 1, meet those abroad on side 2. ``rest`` counts the
+    shingles of a difference from the bucket's on. See ``_may_be_similar``.
     """
     named = measured.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     homes = named.where("id = nearest.id").select("hub", F.col("component").alias("home"))
@@ -252,14 +253,24 @@ def _open_buckets(measured: DataFrame, classes: DataFrame) -> DataFrame:
 
     meets_abroad, meets_home = first(F.greatest(nearest, 1 - nearest)), first(nearest)
     sides = F.when(F.col("abroad"), F.array(on(0, meets_abroad), on(2, meets_home))).otherwise(F.array(on(1, meets_abroad)))
-    rows = named.select("hub", "id", "component", F.explode(sides).alias("at")).select("*", F.explode("at.shingles").alias("shingle"))
-    rows = rows.select(F.xxhash64("hub", "shingle", F.col("at.side") > 0).alias("bucket"), F.col("at.side").alias("side"), "id", "component")
+    rows = named.select("hub", "id", "component", "excess", F.size("difference").alias("rest"), F.explode(sides).alias("at"))
+    rows = rows.select("*", F.posexplode("at.shingles").alias("place", "shingle")).select(
+        F.xxhash64("hub", "shingle", F.col("at.side") > 0).alias("bucket"), F.col("at.side").alias("side"),
+        "id", "component", "excess", (F.col("rest") - F.col("place")).alias("rest"),
+    )
     met = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("side").alias("one"), F.max("side").alias("other"))
-    return rows.join(met.where("low < high AND (one = 0 OR one < other)"), "bucket", "left_semi").select("bucket", "side", "id").distinct()
+    return rows.join(met.where("low < high AND (one = 0 OR one < other)"), "bucket", "left_semi").drop("component")
+
+
+def _may_be_similar() -> Column:
+    """If the shingles from the bucket's on suffice for the pair; where it meets first, all that it shares are among them."""
+    return F.col("excess") + F.col("other_excess") <= 2 * DIFFERENCE_FACTOR * F.least("rest", "other_rest")
 
 
 def _join_classes(texts: DataFrame, members: DataFrame, checked: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes (node, component) once every pair that meets in ``members`` (bucket, side, id) is in one class or compared.
+    """The classes (node, component) once every pair that meets in ``members`` is in one class or compared.
+
+    ``members`` are those of ``_open_buckets``; pairs that cannot be similar are left out.
 
     A pair between classes has a member outside the bucket's largest class. So only those members are
     drawn, more in each round, and compared with all members of other classes.
@@ -267,23 +278,25 @@ def _join_classes(texts: DataFrame, members: DataFrame, checked: DataFrame, clas
     draws = ROUND_GROWTH
     while True:
         named = members.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-            "bucket", "side", "id", F.coalesce("component", "id").alias("component")
+            *members.columns, F.coalesce("component", "id").alias("component")
         )
         sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         apart = sizes.groupBy("bucket").agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"), (F.sum("n") - F.max("n")).alias("outside")
         )
         drawn = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("id", "bucket"), "outside") < draws)
-        named = named.join(apart.where("outside > 0"), "bucket").select("bucket", "side", "id", "component", drawn.alias("drawn")).checkpoint()
+        named = named.join(apart.where("outside > 0"), "bucket").select(*members.columns, "component", drawn.alias("drawn")).checkpoint()
         if named.isEmpty():
             return classes
         met_side = F.when(F.col("side") > 0, 3 - F.col("side")).otherwise(0)
-        others = named.where("drawn").select("bucket", met_side.alias("side"), F.col("id").alias("other"), F.col("component").alias("other_component"))
-        pairs = named.join(others, ["bucket", "side"]).where("component <> other_component")
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        others = named.where("drawn").select(
+            "bucket", met_side.alias("side"), *(F.col(name).alias(f"other_{name}") for name in ("id", "component", "excess", "rest"))
+        )
+        pairs = named.join(others, ["bucket", "side"]).where("component <> other_component").where(_may_be_similar())
+        pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         pairs = pairs.join(checked, ["a", "b"], "left_anti").checkpoint()
         classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(texts, pairs)))
-        members, checked = named.where("NOT drawn").select("bucket", "side", "id"), checked.union(pairs)
+        members, checked = named.where("NOT drawn").select(members.columns), checked.union(pairs)
         draws *= ROUND_GROWTH
 
 

@@ -195,19 +195,18 @@ def test_open_buckets_hold_every_similar_pair_between_classes(spark):
     near = {r.id for r in measured.where("excess + nearest.excess <= 0").collect()}
     home = measured.first().nearest.id
     classes = spark.createDataFrame([(i, home) for i in near | {home}], "node bigint, component bigint")
-    buckets = near_dedup._open_buckets(measured, classes).collect()
+    buckets = near_dedup._open_buckets(measured, classes)
 
     bags = {r.doc_id: bag(r.text) for r in docs.collect()}
-    met = {}
-    for row in buckets:
-        met.setdefault((row.bucket, row.side), set()).add(row.id)
-    pairs = {
-        frozenset((i, j)) for (bucket, side), ids in met.items() for i in ids for j in met.get((bucket, 3 - side if side else 0), ())
-    }
+    met_side = F.when(F.col("side") > 0, 3 - F.col("side")).otherwise(0)
+    others = buckets.select("bucket", met_side.alias("side"), *(F.col(c).alias(f"other_{c}") for c in ("id", "excess", "rest")))
+    met = buckets.join(others, ["bucket", "side"]).where("id <> other_id").where(near_dedup._may_be_similar())
+    pairs = {frozenset(row) for row in met.select("id", "other_id").distinct().collect()}
     similar = {frozenset(p) for p in combinations(bags, 2) if similarity(bags[p[0]], bags[p[1]]) >= 0.8}
     apart = {p for p in similar if len(p & (near | {home})) < 2}
     assert len(near) > 5 and len(apart) > 50
     assert apart <= pairs
+    assert len(pairs) < len(list(combinations(bags, 2))) / 2
     assert all(similarity(bags[i], bags[home]) >= 0.8 for i in near)
 
 
