@@ -259,7 +259,7 @@ def _open_buckets(measured: DataFrame, classes: DataFrame) -> DataFrame:
         "id", "component", "excess", (F.col("rest") - F.col("place")).alias("rest"),
     )
     met = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("side").alias("one"), F.max("side").alias("other"))
-    return rows.join(met.where("low < high AND (one = 0 OR one < other)"), "bucket", "left_semi").drop("component")
+    return rows.join(met.where("low < high AND (one = 0 OR one < other)"), "bucket", "left_semi").drop("component").checkpoint()
 
 
 def _may_be_similar() -> Column:
@@ -279,7 +279,7 @@ def _join_classes(texts: DataFrame, members: DataFrame, checked: DataFrame, clas
     while True:
         named = members.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
             *members.columns, F.coalesce("component", "id").alias("component")
-        )
+        ).checkpoint()
         sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         apart = sizes.groupBy("bucket").agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"), (F.sum("n") - F.max("n")).alias("outside")
