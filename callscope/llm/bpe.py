@@ -15,6 +15,9 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +44,8 @@ class WordTokenizer:
             raise ValueError("not a lower-casing word tokenizer")
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._any_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-        self._pieces = {i: piece for piece, i in spec["model"]["vocab"].items()} | {i: t for t, i in self._special.items()}
+        pieces = {i: piece for piece, i in spec["model"]["vocab"].items()} | {i: t for t, i in self._special.items()}
+        self._pieces = pa.array(map(pieces.get, range(max(pieces) + 1)), pa.string())
         # Text is normalised before it is split, so the library must not do it again.
         self._words = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "added_tokens": []}))
 
@@ -62,20 +66,35 @@ class WordTokenizer:
         """The ids of each word that ``split`` gave."""
         # The library's results are large, so only the ids of a few thousand words are kept at a time.
         parts = (words[at : at + 2000] for at in range(0, len(words), 2000))
-        coded = [e.ids for part in parts for e in self._words.encode_batch(part, add_special_tokens=False)]
+        coded = [e.ids for part in parts for e in self._words.encode_batch_fast(part, add_special_tokens=False)]
         return [[self._special[w[1:]]] if w[0] == " " else ids for w, ids in zip(words, coded)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The pieces of the ids with a space between each two, which is how the library decodes them."""
-        return " ".join(map(self._pieces.__getitem__, ids))
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The texts of runs of ids with the given lengths.
+
+        A text is the pieces of its ids with a space between each two, which is how the library decodes them.
+        """
+        return _join_runs(self._pieces.take(pa.array(ids)), lengths)
+
+
+def _join_runs(parts: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Runs of texts with the given lengths, each joined by spaces."""
+    ends = np.cumsum(lengths, dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), parts), " ")
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def _load(definition: str) -> WordTokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(shared: Broadcast) -> WordTokenizer:
+    """The tokenizer of a shared definition. That is long, so it is compared once for each task, not for each text."""
+    return _load(shared.value)
+
+
 def encode_and_decode(
     docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
@@ -89,26 +108,24 @@ def encode_and_decode(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def split(text: str) -> list[str]:
-        return _tokenizer(shared.value).split(text)
+        return _tokenizer(shared).split(text)
 
     def ids_of(words: list[bytes], counts: np.ndarray) -> list[str]:
-        coded = _tokenizer(shared.value).encode_words([w.decode("utf-8", "surrogatepass") for w in words])
+        coded = _tokenizer(shared).encode_words([w.decode("utf-8", "surrogatepass") for w in words])
         return [" ".join(map(str, ids)) for ids in coded]
 
     def finish(documents: pd.DataFrame, places: list[np.ndarray], values: list[str]) -> pd.DataFrame:
         lengths = np.fromiter((v.count(" ") + 1 for v in values), np.int64, len(values))
         flat = np.fromstring(" ".join(values), np.int32, sep=" ")
         starts = np.cumsum(lengths) - lengths
-        decode_word = _tokenizer(shared.value).decode
-        decoded = [decode_word(ids.tolist()) for ids in np.split(flat, starts[1:])]
+        decoded = _tokenizer(shared).decode(flat, lengths)
 
         def ids_at(at: np.ndarray) -> np.ndarray:
             n = lengths[at]
             return flat[np.repeat(starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
-        return documents.assign(
-            ids=[ids_at(at) for at in places], decoded=[" ".join(map(decoded.__getitem__, at.tolist())) for at in places]
-        )
+        texts = _join_runs(decoded.take(pa.array(np.concatenate(places))), np.array(list(map(len, places))))
+        return documents.assign(ids=list(map(ids_at, places)), decoded=texts.to_numpy(zero_copy_only=False))
 
     values = word_values(rows, split, ids_of, block_chars=block_chars)
     return join_back(rows, split, values, finish, "doc_id bigint, ids array<int>, decoded string", block_chars=block_chars)
@@ -119,7 +136,8 @@ def decode(ids: Column, definition: str, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(definition)
 
     def join_pieces(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda row: None if row is None else _tokenizer(shared.value).decode(row.tolist()))
+        decode_run = _tokenizer(shared).decode
+        return rows.map(lambda row: None if row is None else decode_run(row, np.array([len(row)]))[0].as_py())
 
     return F.pandas_udf(join_pieces, "string")(ids)
 

@@ -9,12 +9,13 @@ once, however often it occurs, and no task ever holds the vocabulary of the corp
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import compress, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -35,16 +36,20 @@ BLOCK_CHARS = 8_000_000
 _BLOCK_FIELDS = "block bigint, checksum bigint, places binary"
 
 
-def _in_buckets(words: Iterable, buckets: int) -> tuple[list[tuple[int, list[bytes]]], np.ndarray]:
-    """Distinct words dealt to buckets by checksum, and the place of each in the order of the buckets."""
-    encoded = [w if isinstance(w, bytes) else w.encode("utf-8", "surrogatepass") for w in words]
-    bucket = np.fromiter(map(zlib.crc32, encoded), np.int64, len(encoded)) % buckets
+def _number_words(texts: pd.Series, split: Split, buckets: int) -> tuple[list[tuple[int, list[bytes]]], list[np.ndarray]]:
+    """The distinct words of some texts, dealt to buckets by checksum, and the places of each text's words in that order."""
+    found = [pa.array(split(text), pa.binary()) for text in texts]
+    ends_of_texts = np.cumsum(list(map(len, found)))
+    coded = pa.concat_arrays(found).dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False)
+    bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
     by_bucket = np.argsort(bucket, kind="stable")
-    places = np.empty(len(encoded), np.int32)
-    places[by_bucket] = np.arange(len(encoded))
-    listed = list(map(encoded.__getitem__, by_bucket.tolist()))
+    places = np.empty(len(words), np.int32)
+    places[by_bucket] = np.arange(len(words))
+    listed = words[by_bucket].tolist()
     ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
-    return [(k, listed[a:b]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b], places
+    dealt = [(k, listed[a:b]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+    return dealt, np.split(places[coded.indices.to_numpy()], ends_of_texts[:-1])
 
 
 def blocks(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -98,11 +103,10 @@ def word_values(docs: DataFrame, split: Split, answer: Answer, counted: str | No
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, rows in blocks(batches, block_chars):
-            words, places = _in_buckets(seen := dict.fromkeys(chain.from_iterable(map(split, rows["text"]))), buckets)
-            counts = np.zeros(len(seen), np.int64)
-            if counted:
-                tally = Counter(chain.from_iterable(map(split, rows["text"][rows[counted]])))
-                counts[places] = np.fromiter(map(tally.__getitem__, seen), np.int64, len(seen))
+            words, places = _number_words(rows["text"], split, buckets)
+            counts = np.zeros(sum(len(part) for _, part in words), np.int64)
+            for at in compress(places, rows[counted] if counted else []):
+                np.add.at(counts, at, 1)
             ends = np.cumsum([len(part) for _, part in words])
             yield pd.DataFrame({
                 "block": block, "checksum": _checksum(words), "bucket": [k for k, _ in words],
@@ -146,11 +150,9 @@ def join_back(
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, rows in blocks(batches, block_chars):
-            seen: dict = defaultdict(count().__next__)
-            found = [np.fromiter(map(seen.__getitem__, split(text)), np.int32) for text in rows["text"]]
-            words, places = _in_buckets(seen, buckets)
+            words, places = _number_words(rows["text"], split, buckets)
             yield rows[carried].assign(
-                **taken(rows["text"]), block=block, checksum=_checksum(words), places=[_pack(places[at]) for at in found]
+                **taken(rows["text"]), block=block, checksum=_checksum(words), places=list(map(_pack, places))
             )
 
     def put_together(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:

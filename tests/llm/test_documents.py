@@ -9,10 +9,21 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.llm import bpe, context_tree, decontamination, exact_dedup, language_id, near_dedup, personal_data, sharding
+from callscope.llm import (
+    bpe,
+    context_tree,
+    decontamination,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    personal_data,
+    sharding,
+    word_table,
+)
 from callscope.llm.components import connected_components
 from callscope.llm.span_tagger import SpanTagger
 from tests.conftest import data_root
@@ -257,6 +268,28 @@ def test_tokens_equal_the_library(spark, odd):
     assert bpe.encode_and_decode(odd.limit(0), definition).count() == 0
 
 
+def test_a_definition_is_read_once_for_many_texts():
+    class Shared:
+        reads = 0
+
+        @property
+        def value(self):
+            self.reads += 1
+            return bpe.read_definition()
+
+    shared = Shared()
+    assert [bpe._tokenizer(shared).split(text) for text in ("One two", "", "two")] == [["one", "two"], [], ["two"]]
+    assert shared.reads == 1
+
+
+def test_places_lead_back_to_the_words():
+    texts = ["b a  b", "", "c \u00e9 a"]
+    dealt, places = word_table._number_words(pd.Series(texts), str.split, 3)
+    listed = [word.decode() for _, words in dealt for word in words]
+    assert sorted(listed) == ["a", "b", "c", "\u00e9"]
+    assert [[listed[k] for k in at] for at in places] == [text.split() for text in texts]
+
+
 def test_text_scores(spark, odd):
     rows = context_tree.score_documents(odd, F.col("doc_id") != 6).collect()
     counts = Counter()
