@@ -82,13 +82,11 @@ def _number_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _score_block(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """The log10 probability of each text of a block, its end included."""
-    found = found.sort_values("sequence")
-    known, log_probs = found["sequence"].to_numpy(), found["log_prob"].to_numpy()
+    known, log_probs = pd.Index(found["sequence"]), found["log_prob"].to_numpy()
     scores = []
     for data, starts, inside in _framed(rows["text"]):
-        codes = _sequences(data)[inside[DEPTH:]]
-        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        if (known[at] != codes).any():
+        at = known.get_indexer(_sequences(data)[inside[DEPTH:]])
+        if (at < 0).any():
             raise RuntimeError("the documents changed between two reads: write them to a table first")
         logs = np.zeros(len(data))
         logs[inside] = log_probs[at]
