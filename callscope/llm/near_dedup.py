@@ -37,7 +37,7 @@ DIFFERENCE_FACTOR = round((1 + SIMILARITY) / (1 - SIMILARITY))
 # All pairs of a bucket are compared at once up to this size.
 SMALL_BUCKET = 16
 # Members of a group whose texts settle what it has in common. Others would give the same classes, with more comparisons.
-CORE_TEXTS = 9
+CORE_TEXTS = 33
 # Members of a group that one task measures, about.
 GROUP_PART = 1000
 # Each round compares so many times more members of a large bucket with the others as the one before.
@@ -208,6 +208,18 @@ def _differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"hub": rows["hub"], "id": rows["id"], "size": sizes, "difference": difference})
 
 
+def _groups(large: DataFrame) -> DataFrame:
+    """Groups (hub, id) of the members (id, met, bucket) of large buckets; each bucket lies in one group as a whole.
+
+    A bucket belongs to its member that meets most others. Where that one is also in a bucket of a member
+    that meets more, both buckets go to the latter, so that the many buckets of one text's copies make one group.
+    """
+    owned = large.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("owner"))
+    members = large.join(owned, "bucket").select("id", "bucket", "owner").checkpoint()
+    leads = members.groupBy("id").agg(F.max("owner")["id"].alias("hub")).withColumnRenamed("id", "lead")
+    return members.select("id", F.col("owner.id").alias("lead")).distinct().join(leads, "lead").select("hub", "id").distinct()
+
+
 def _measure_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of ``groups`` (hub, id) with the differences of their bags from what their group has in common.
 
@@ -320,8 +332,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     small = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
     large = shared.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets"))
     large = large.select("id", "met", F.explode("buckets").alias("bucket")).checkpoint()
-    hubs = large.groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
-    measured = _measure_groups(texts, large.join(hubs, "bucket").select("hub", "id").distinct())
+    measured = _measure_groups(texts, _groups(large))
     near = measured.where("excess + nearest.excess <= 0").select(F.col("nearest.id").alias("a"), F.col("id").alias("b"))
     pairs = small.distinct().checkpoint()
     classes = connected_components(_links(texts, pairs).union(near))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm import (
     bpe,
+    components,
     context_tree,
     decontamination,
     exact_dedup,
@@ -221,6 +222,15 @@ def test_open_buckets_hold_every_similar_pair_between_classes(spark):
     assert all(similarity(bags[i], bags[home]) >= 0.8 for i in near)
 
 
+def test_buckets_of_one_texts_copies_make_one_group(spark):
+    buckets = {1: [0, 1, 2, 3], 2: [0, 2, 3, 4], 3: [1, 4], 4: [7, 8]}
+    met = Counter()
+    for ids in buckets.values():
+        met.update(dict.fromkeys(ids, len(ids)))
+    large = spark.createDataFrame([(i, met[i], b) for b, ids in buckets.items() for i in ids], "id bigint, met bigint, bucket bigint")
+    assert sorted(map(tuple, near_dedup._groups(large).collect())) == [(3, 0), (3, 1), (3, 2), (3, 3), (3, 4), (8, 7), (8, 8)]
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == classes_by_brute_force(docs)
@@ -228,7 +238,9 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert near_dedup.near_duplicates(odd.limit(0)).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_links", [components.TASK_LINKS, 7])
+def test_components_of_a_long_chain(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(100, 101)], "a bigint, b bigint"))
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
