@@ -11,7 +11,7 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,22 +32,32 @@ _NO_SPACE = re.compile(r"(?:\S|[\x1c-\x1f])+")
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that lower-cases text and drops white space.
 
-    ``definition`` is the text of its file.
+    ``definition`` is the text of its file. Its large parts are only built for those who encode or decode,
+    since splitting needs none of them.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         spec = json.loads(definition)
         steps = [step["type"] for step in spec["normalizer"]["normalizers"]]
         if steps != ["NFC", "Replace", "Lowercase"] or spec["decoder"] is not None:
             raise ValueError("not a lower-casing word tokenizer")
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._any_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-        pieces = {i: piece for piece, i in spec["model"]["vocab"].items()} | {i: t for t, i in self._special.items()}
-        self._pieces = pa.array(map(pieces.get, range(max(pieces) + 1)), pa.string())
-        # Text is normalised before it is split, so the library must not do it again.
-        self._words = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "added_tokens": []}))
+        self._definition = definition
+
+    @cached_property
+    def _pieces(self) -> pa.Array:
+        """The piece of each id."""
+        vocabulary = json.loads(self._definition)["model"]["vocab"]
+        pieces = {i: piece for piece, i in vocabulary.items()} | {i: t for t, i in self._special.items()}
+        return pa.array(map(pieces.get, range(max(pieces) + 1)), pa.string())
+
+    @cached_property
+    def _words(self):
+        """The library's tokenizer. Text is normalised before it is split, so the library must not do it again."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(json.dumps(json.loads(self._definition) | {"normalizer": None, "added_tokens": []}))
 
     def split(self, text: str) -> list[str]:
         """The parts of a text between white space, in order. Special tokens come apart, each after a space."""
