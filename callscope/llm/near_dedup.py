@@ -13,7 +13,7 @@ Large buckets are not compared pair by pair. Each member is described by its dif
 shingles that most members of its group have. Two bags differ by at most the sum of their two
 differences, so small ones prove a similarity without a comparison. Two bags whose differences sum to
 more can only be similar if the differences share a certain number of shingles, so only members with
-a shingle in common among the first of their differences are compared.
+a shingle in common among the rarest of their differences are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.llm.components import connected_components
@@ -196,14 +196,13 @@ def _core(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The size of each text's bag and its difference from the core: first what the core lacks, which is rarer."""
+    """The size of each text's bag and its difference from the core."""
     for batch in batches:
         for rows in _slices(batch, "text", "core"):
             difference, sizes = [], []
             for shingles, core in zip(_shingle_sets(rows["text"].tolist()), rows["core"]):
-                own, lost = np.sort(np.setdiff1d(shingles, core, assume_unique=True)), np.setdiff1d(core, shingles, assume_unique=True)
                 # Half of a hash is enough here: equal halves of different hashes only add comparisons.
-                difference.append((np.concatenate((own, lost)) >> 32).astype(np.int32))
+                difference.append((np.setxor1d(shingles, core, assume_unique=True) >> 32).astype(np.int32))
                 sizes.append(len(shingles))
             yield pd.DataFrame({"hub": rows["hub"], "id": rows["id"], "size": sizes, "difference": difference})
 
@@ -244,32 +243,27 @@ def _open_buckets(measured: DataFrame, classes: DataFrame) -> DataFrame:
 
     A member is at home if it is in the class of its group's nearest member. The others have an excess
     above the negative of the nearest one's, and not below that itself. So it is known how many shingles
-    two differences share if the members are similar, unless both are at home. All differences have one
-    order, so those two share one even if each leaves out as many at its end, less one. Members abroad
-    meet each other on side 0; those at home, on side 1, meet those abroad on side 2. ``rest`` counts the
-    shingles of a difference from the bucket's on. See ``_may_be_similar``.
+    two differences share if the members are similar, unless both are at home. Only shingles of several
+    classes count. All differences have one order, the rarest in the group first, and a pair meets at the
+    first shingle that it shares, from which on there are enough for both. So shingles that many members
+    have, such as those of a common passage, seldom bring any together. Members abroad meet each other on
+    side 0; those at home, on side 1, meet those abroad on side 2. ``rest`` counts the shingles of a
+    difference from the bucket's on. See ``_may_be_similar``.
     """
     named = measured.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     homes = named.where("id = nearest.id").select("hub", F.col("component").alias("home"))
     named = named.join(homes, "hub").withColumn("abroad", F.col("component") != F.col("home"))
     named = named.join(named.where("abroad").select("hub").distinct(), "hub", "left_semi")
-    nearest = F.col("nearest.excess")
-
-    def first(least: Column) -> Column:
-        """The start of the difference that meets every similar member with an excess of ``least`` or more."""
-        shared = F.ceil((F.col("excess") + least) / (2 * DIFFERENCE_FACTOR))
-        return F.slice("difference", F.lit(1), (F.size("difference") - shared + 1).cast("int"))
-
-    def on(side: int, shingles: Column) -> Column:
-        return F.struct(F.lit(side).alias("side"), shingles.alias("shingles"))
-
-    meets_abroad, meets_home = first(F.greatest(nearest, 1 - nearest)), first(nearest)
-    sides = F.when(F.col("abroad"), F.array(on(0, meets_abroad), on(2, meets_home))).otherwise(F.array(on(1, meets_abroad)))
-    rows = named.select("hub", "id", "component", "excess", F.size("difference").alias("rest"), F.explode(sides).alias("at"))
-    rows = rows.select("*", F.posexplode("at.shingles").alias("place", "shingle")).select(
-        F.xxhash64("hub", "shingle", F.col("at.side") > 0).alias("bucket"), F.col("at.side").alias("side"),
-        "id", "component", "excess", (F.col("rest") - F.col("place")).alias("rest"),
-    )
+    shingles = named.select("hub", "id", "component", "abroad", "excess", F.col("nearest.excess").alias("least"), F.explode("difference").alias("shingle"))
+    common = shingles.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rarest_last = Window.partitionBy("hub", "id").orderBy(F.desc("n"), "shingle")
+    shingles = shingles.join(common.where("low < high").select("hub", "shingle", "n"), ["hub", "shingle"]).withColumn("rest", F.row_number().over(rarest_last))
+
+    sides = F.when(F.col("abroad"), F.array(F.lit(0), F.lit(2))).otherwise(F.array(F.lit(1)))
+    # The least excess of those that a member meets on its side.
+    met_excess = F.when(F.col("side") == 2, F.col("least")).otherwise(F.greatest("least", 1 - F.col("least")))
+    rows = shingles.withColumn("side", F.explode(sides)).where(F.col("excess") + met_excess <= 2 * DIFFERENCE_FACTOR * F.col("rest"))
+    rows = rows.select(F.xxhash64("hub", "shingle", F.col("side") > 0).alias("bucket"), "side", "id", "component", "excess", "rest")
     met = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("side").alias("one"), F.max("side").alias("other"))
     return rows.join(met.where("low < high AND (one = 0 OR one < other)"), "bucket", "left_semi").drop("component").checkpoint()
 

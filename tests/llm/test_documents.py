@@ -222,6 +222,16 @@ def test_open_buckets_hold_every_similar_pair_between_classes(spark):
     assert all(similarity(bags[i], bags[home]) >= 0.8 for i in near)
 
 
+def test_a_common_passage_does_not_bring_a_group_together(spark):
+    """Copies with many edits, a third of which end in the same passage; made up for the test."""
+    texts = [f"{text} {PASSAGE}" if i % 3 == 0 else text for i, text in enumerate(edited_copies(90, 8))]
+    docs = spark.createDataFrame(list(enumerate([*texts, *edited_copies(1, 0)])), "id bigint, text string")
+    measured = near_dedup._measure_groups(docs, docs.select(F.lit(0).cast("bigint").alias("hub"), "id"))
+    classes = spark.createDataFrame([], "node bigint, component bigint")
+    sizes = near_dedup._open_buckets(measured, classes).groupBy("bucket").count()
+    assert max((r["count"] for r in sizes.collect()), default=0) < 15
+
+
 def test_buckets_of_one_texts_copies_make_one_group(spark):
     buckets = {1: [0, 1, 2, 3], 2: [0, 2, 3, 4], 3: [1, 4], 4: [7, 8]}
     met = Counter()
