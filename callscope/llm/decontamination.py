@@ -187,7 +187,8 @@ def _scan(automaton) -> Column:
             found.append((len(words), [{"first": a, "last": b} for a, b in hits], sorted(items)))
         return pd.DataFrame(found, columns=["n_words", "hits", "items"])
 
-    return F.pandas_udf(scan, FOUND_TYPE)(F.col("text"))
+    # Otherwise a filter on what was found would scan each text again, in a second worker process of the same task.
+    return F.pandas_udf(scan, FOUND_TYPE).asNondeterministic()(F.col("text"))
 
 
 def _merged(groups: pd.Series) -> pd.Series:

@@ -138,6 +138,15 @@ def test_benchmark_passages_are_cut_out(spark, monkeypatch):
     assert decontamination.benchmark_matches(docs, items).orderBy("doc_id").collect() == whole
 
 
+def test_a_filter_on_matches_does_not_scan_the_texts_again(spark, capsys):
+    items = spark.createDataFrame([("a", PASSAGE)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, PASSAGE), (2, "clean")], "doc_id bigint, text string")
+    found = decontamination.benchmark_matches(docs, items).where("size(hits) > 0")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in found.collect()] == [1]
+
+
 def bag(text):
     words = re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
